@@ -3,7 +3,7 @@
 Feeds deliver rows more than once and re-deliver edited posts as later
 versions.  Every job downstream reads the *current* table: one row per id,
 the latest version.  The choice is made with a total order (timestamp, then
-a hash of the whole row), so a recomputed task after an executor loss keeps
+every other column), so a recomputed task after an executor loss keeps
 exactly the same row.
 """
 
@@ -20,14 +20,16 @@ PAIR_COLUMNS = ["id", "answer_id", "title", "body", "tags", "answers", "score"]
 
 
 def latest_by(df: DataFrame, key: str, order: list) -> DataFrame:
-    """Keep one row per ``key``: the first in ``order``, ties by whole-row hash.
+    """Keep one row per ``key``: the first in ``order``, then by every other column.
 
-    Planned as a hash shuffle on ``key`` with a group limit of one row, which
-    Spark applies before the shuffle as well, so repeated deliveries are
-    dropped map-side.
+    The remaining columns (descending, NULLs last) make the order total, so
+    the kept row never depends on task timing, and a task recomputed after an
+    executor loss keeps the same row.  Planned as one hash shuffle on ``key``
+    with a group limit of one row, which Spark also applies before the
+    shuffle, so repeated deliveries are dropped map-side.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    w = Window.partitionBy(key).orderBy(*order, row_hash.desc())
+    rest = [F.col(c).desc_nulls_last() for c in df.columns if c != key]
+    w = Window.partitionBy(key).orderBy(*order, *rest)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 

@@ -149,3 +149,118 @@ def answers_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return posts.accepted_answer_problems(inp.current_questions, inp.current_answers)
+
+
+# Reference SQL (DuckDB dialect, over the feeds registered as views under
+# their table names) stating what the jobs above return.
+
+CURRENT_QUESTIONS_SQL = """
+SELECT id, title, body, tags, owner_user_id, creation_date, last_activity_date,
+       score, view_count, accepted_answer_id
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC,
+                 title DESC NULLS LAST, body DESC NULLS LAST, tags DESC NULLS LAST,
+                 owner_user_id DESC NULLS LAST, creation_date DESC NULLS LAST,
+                 last_activity_date DESC NULLS LAST, score DESC NULLS LAST,
+                 view_count DESC NULLS LAST, accepted_answer_id DESC NULLS LAST) AS rn
+      FROM questions)
+WHERE rn = 1
+"""
+
+CURRENT_ANSWERS_SQL = """
+SELECT id, parent_id, body, score, owner_user_id, creation_date, last_edit_date, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id
+                 ORDER BY coalesce(last_edit_date, creation_date) DESC, ingested_at DESC,
+                          parent_id DESC NULLS LAST, body DESC NULLS LAST, score DESC NULLS LAST,
+                          owner_user_id DESC NULLS LAST, creation_date DESC NULLS LAST,
+                          last_edit_date DESC NULLS LAST, ingested_at DESC NULLS LAST) AS rn
+      FROM answers)
+WHERE rn = 1
+"""
+
+NORMALIZED_REQUESTS_SQL = """
+SELECT DISTINCT request_id, coalesce(question, 'What is list comprehension?') AS question,
+       requested_at
+FROM search_requests
+"""
+
+QUESTIONS_WITH_TAG_TEXT_SQL = f"""
+SELECT id, title, body, tags FROM ({CURRENT_QUESTIONS_SQL}) WHERE contains(tags, 'python')
+"""
+
+QUESTIONS_WITH_EXACT_TAG_SQL = f"""
+SELECT id, title, body, tags FROM ({CURRENT_QUESTIONS_SQL})
+WHERE list_contains(string_split(tags, '|'), 'python')
+"""
+
+QUESTION_LOOKUP_SQL = f"""
+SELECT id, title FROM ({CURRENT_QUESTIONS_SQL}) WHERE id IN (4000002)
+"""
+
+PAIRS_SQL = f"""
+SELECT q.id, a.id AS answer_id, q.title, q.body, q.tags, a.body AS answers, a.score
+FROM ({CURRENT_QUESTIONS_SQL}) q JOIN ({CURRENT_ANSWERS_SQL}) a ON q.id = a.parent_id
+"""
+
+PYTHON_PAIRS_SQL = f"""
+SELECT * FROM ({PAIRS_SQL}) WHERE contains(tags, 'python')
+"""
+
+FIRST_PYTHON_PAIRS_SQL = f"""
+SELECT * FROM ({PYTHON_PAIRS_SQL}) ORDER BY id, answer_id LIMIT 100
+"""
+
+PYTHON_SCORE_STATS_SQL = f"""
+SELECT min(score) AS min_score, max(score) AS max_score, avg(score) AS mean_score,
+       count(score) AS scored_pairs
+FROM ({PYTHON_PAIRS_SQL})
+"""
+
+PYTHON_SCORE_NORM_SQL = f"""
+SELECT p.id, p.answer_id, p.score,
+       CASE WHEN p.score IS NULL OR s.max_score = s.min_score OR s.max_score IS NULL THEN 0.0
+            ELSE (p.score - s.mean_score) / (s.max_score - s.min_score) END AS score_norm
+FROM ({PYTHON_PAIRS_SQL}) p, ({PYTHON_SCORE_STATS_SQL}) s
+"""
+
+UNANSWERED_QUESTIONS_SQL = f"""
+SELECT id, title, tags, creation_date FROM ({CURRENT_QUESTIONS_SQL}) q
+WHERE NOT EXISTS (SELECT 1 FROM ({CURRENT_ANSWERS_SQL}) a WHERE a.parent_id = q.id)
+"""
+
+ORPHAN_ANSWERS_SQL = f"""
+SELECT id, parent_id,
+       CASE WHEN parent_id IS NULL THEN 'no_parent' ELSE 'unknown_parent' END AS reason
+FROM ({CURRENT_ANSWERS_SQL}) a
+WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM questions)
+"""
+
+ANSWERS_PER_QUESTION_SQL = f"""
+WITH q AS ({CURRENT_QUESTIONS_SQL}), a AS ({CURRENT_ANSWERS_SQL}),
+per AS (SELECT q.id, count(a.id) AS answers, coalesce(sum(a.score), 0) AS score_sum,
+               max(a.creation_date) AS last_answer_at
+        FROM q LEFT JOIN a ON a.parent_id = q.id GROUP BY q.id)
+SELECT id, answers, CAST(score_sum AS BIGINT) AS score_sum, last_answer_at,
+       answers / (SELECT sum(answers) FROM per) AS share
+FROM per
+"""
+
+ACCEPTED_ANSWER_PROBLEMS_SQL = f"""
+WITH q AS ({CURRENT_QUESTIONS_SQL}), a AS ({CURRENT_ANSWERS_SQL})
+SELECT q.id, q.accepted_answer_id,
+       CASE WHEN a.id IS NULL THEN 'missing' ELSE 'other_question' END AS problem
+FROM q LEFT JOIN a ON a.id = q.accepted_answer_id
+WHERE q.accepted_answer_id IS NOT NULL AND (a.id IS NULL OR a.parent_id IS DISTINCT FROM q.id)
+"""
+
+POPULAR_QUESTIONS_SQL = f"""
+WITH k AS (
+  SELECT request_id,
+         lower(regexp_replace(question, '^[\\s\\p{{Z}}\\x1C-\\x1F\\x{{85}}]+|[\\s\\p{{Z}}\\x1C-\\x1F\\x{{85}}]+$', '', 'g'))
+           AS question_key
+  FROM ({NORMALIZED_REQUESTS_SQL}))
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, question_key) AS INTEGER) AS rank,
+       question_key, requests
+FROM (SELECT question_key, count(DISTINCT request_id) AS requests FROM k
+      WHERE question_key <> '' GROUP BY question_key)
+ORDER BY requests DESC, question_key LIMIT 100
+"""
