@@ -27,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,27 +177,20 @@ def block_top_k(
             F.flatten(F.col("_q._qv")).alias("q_vecs"),
         )
     )
-    bonus = F.col(bonus_col).cast("double") if bonus_col else F.lit(0.0)
-    i_struct = F.struct(
-        *[F.col(c).cast("long").alias(c) for c in tie_cols],
-        F.col(item_vec).alias("_iv"),
-        F.coalesce(bonus, F.lit(0.0)).alias("_ib"),
-    )
     i_blocks = (
         items.withColumn("ib", F.pmod(F.xxhash64(*[F.col(c) for c in tie_cols]), F.lit(ni_blocks)))
         .groupBy("ib")
-        .agg(F.collect_list(i_struct).alias("_i"))
-        .select(
-            "ib",
-            *[F.col(f"_i.{c}").alias(f"i_{c}") for c in tie_cols],
-            F.flatten(F.col("_i._iv")).alias("i_vecs"),
-            F.col("_i._ib").alias("i_bonus"),
-        )
+        .agg(F.collect_list(_item_struct(tie_cols, item_vec, bonus_col)).alias("_i"))
+        .select("ib", *_item_columns(tie_cols))
     )
     # Send every query block to every item block: an equi-join on ib.
     q_sent = q_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ni_blocks - 1))))
     work = q_sent.join(i_blocks, "ib")
-    out_schema = T.StructType(
+    return _rank(work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols)), spec, tie_cols)
+
+
+def _out_schema(tie_cols: list[str]) -> T.StructType:
+    return T.StructType(
         [T.StructField("query_id", T.LongType())]
         + [T.StructField(c, T.LongType()) for c in tie_cols]
         + [
@@ -206,7 +199,10 @@ def block_top_k(
             T.StructField("score", T.DoubleType()),
         ]
     )
-    partial = work.mapInPandas(_score_blocks(spec, tie_cols), out_schema)
+
+
+def _rank(partial: DataFrame, spec: KnnSpec, tie_cols: list[str]) -> DataFrame:
+    """Final ranking of the per-block survivors: at most k rows per query."""
     w = Window.partitionBy("query_id").orderBy(
         F.col("score").desc_nulls_last(), *[F.col(c).asc() for c in tie_cols]
     )
@@ -221,6 +217,77 @@ def block_top_k(
     )
 
 
+def _item_struct(tie_cols: list[str], item_vec: str, bonus_col: str | None) -> Column:
+    bonus = F.col(bonus_col).cast("double") if bonus_col else F.lit(0.0)
+    return F.struct(
+        *[F.col(c).cast("long").alias(c) for c in tie_cols],
+        F.col(item_vec).alias("_iv"),
+        F.coalesce(bonus, F.lit(0.0)).alias("_ib"),
+    )
+
+
+def _item_columns(tie_cols: list[str]) -> list[Column]:
+    return [
+        *[F.col(f"_i.{c}").alias(f"i_{c}") for c in tie_cols],
+        F.flatten(F.col("_i._iv")).alias("i_vecs"),
+        F.col("_i._ib").alias("i_bonus"),
+    ]
+
+
+def routed_top_k(
+    queries: DataFrame,
+    items: DataFrame,
+    spec: KnnSpec,
+    tie_cols: list[str],
+    route_col: str = "list_id",
+    query_key: str = "query_id",
+    query_vec: str = "qvec",
+    item_vec: str = "features",
+    bonus_col: str | None = None,
+) -> DataFrame:
+    """Like ``block_top_k``, but a query only meets the items of its routes.
+
+    ``queries`` carries one row per (query, route) it should visit and
+    ``items`` one route per item.  Each route's items are cut into blocks of
+    at most ``item_block_rows`` (a route holding a third of all items becomes
+    many blocks), each route's visiting queries into blocks of at most
+    ``query_block_rows``, and a query block is sent to every item block of
+    its route.  Block counts per route come from a per-route count, a table
+    with one row per route.
+    """
+    ikeys = items.select(F.col(route_col).alias("_route"))
+    i_sizes = ikeys.groupBy("_route").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(spec.item_block_rows)).cast("int").alias("_isubs")
+    )
+    q_sizes = queries.groupBy(F.col(route_col).alias("_route")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(spec.query_block_rows)).cast("int").alias("_qsubs")
+    )
+    i_blocks = (
+        items.withColumn("_route", F.col(route_col))
+        .join(i_sizes, "_route")
+        .withColumn("_sub", F.pmod(F.xxhash64(*[F.col(c) for c in tie_cols]), F.col("_isubs")))
+        .groupBy("_route", "_sub")
+        .agg(F.collect_list(_item_struct(tie_cols, item_vec, bonus_col)).alias("_i"))
+        .select("_route", "_sub", *_item_columns(tie_cols))
+    )
+    q_blocks = (
+        queries.select(
+            F.col(route_col).alias("_route"), F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv")
+        )
+        .join(q_sizes, "_route")
+        .withColumn("_qsub", F.pmod(F.xxhash64("_qk"), F.col("_qsubs")))
+        .groupBy("_route", "_qsub")
+        .agg(F.collect_list(F.struct("_qk", "_qv")).alias("_q"))
+        .select("_route", F.col("_q._qk").alias("q_ids"), F.flatten(F.col("_q._qv")).alias("q_vecs"))
+        .join(i_sizes, "_route")
+        .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_isubs") - 1)))
+        .drop("_isubs")
+    )
+    work = q_blocks.join(i_blocks, ["_route", "_sub"])
+    partial = work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols))
+    return _rank(partial, spec, tie_cols)
+
+
 # Functions run inside Python tasks are shipped by value, so executors need
 # numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from askwell.functions.tags import has_tag
 from askwell.operators import index as idx
 from askwell.operators import neighbours, posts, search
+from askwell.operators.ann import IvfSpec
 from askwell.operators.embedding import word_table
 from askwell.operators.requests import DEFAULT_QUESTION
 from askwell.plans.inputs import Inputs
@@ -100,6 +101,20 @@ def search_questions(
     return search.search(qv, index, k, url_prefix)
 
 
+def approx_search(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 3,
+    n_lists: int | None = None,
+    n_probe: int | None = None,
+    url_prefix: str = search.DEFAULT_URL_PREFIX,
+) -> DataFrame:
+    """Three best python pairs per request, candidates from the nearest title lists."""
+    inp = Inputs(spark, data_dir)
+    index, qv = _index_and_queries(spark, inp)
+    return search.approx_search(qv, index, k, url_prefix, IvfSpec(n_lists=n_lists, n_probe=n_probe))
+
+
 def top_k_answers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return search_questions(spark, data_dir, k).select(
         "request_id", "rank", "id", "answer_id", "similarity_score"
@@ -157,6 +172,14 @@ def related_questions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return neighbours.related(_title_vectors(spark, inp), k)
 
 
+def approx_related_questions(
+    spark: SparkSession, data_dir: str, k: int = 5, n_lists: int | None = None, n_probe: int | None = None
+) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    ivf = IvfSpec(n_lists=n_lists, n_probe=n_probe, probe_share=0.125)
+    return neighbours.approx_related(_title_vectors(spark, inp), k, ivf)
+
+
 def recommend_tags(spark: SparkSession, data_dir: str, k: int = 10, n: int = 5) -> DataFrame:
     inp = Inputs(spark, data_dir)
     titles = _title_vectors(spark, inp)
