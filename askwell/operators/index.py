@@ -64,11 +64,27 @@ def title_index(
 
     Vote statistics are taken over the resulting pairs.
     """
+    pairs = index_pairs(questions, answers, stop_words, lexicon, words, dim)
+    return normalize_scores(pairs).select(*INDEX_COLUMNS)
+
+
+def index_pairs(
+    questions: DataFrame,
+    answers: DataFrame,
+    stop_words,
+    lexicon,
+    words: DataFrame,
+    dim: int,
+) -> DataFrame:
+    """Index rows before vote normalisation: the raw ``score`` instead of ``score_norm``."""
     q = questions.select("id", "title", "tags")
     vectors = title_vectors(questions, stop_words, words, dim).select("id", "features")
     a = answer_side(answers, lexicon)
-    pairs = q.join(a, q["id"] == a["parent_id"]).join(vectors, "id")
-    return normalize_scores(pairs).select(*INDEX_COLUMNS)
+    return (
+        q.join(a, q["id"] == a["parent_id"])
+        .join(vectors, "id")
+        .select("id", "answer_id", "title", "tags", "sentiment", "score", "features")
+    )
 
 
 def clean_corpus(questions: DataFrame, answers: DataFrame, stop_words, lexicon) -> DataFrame:
