@@ -4,8 +4,8 @@ A text's vector is the sum of the vectors of its tokens that the word table
 knows, divided by the number of all its tokens (known or not); a zero
 vector when no token is known.  Repeated tokens count each time.
 
-The job explodes tokens, joins the word table and re-aggregates with
-MLlib's ``Summarizer`` (a typed aggregate with map-side partial sums).  The
+The job explodes tokens with their positions, joins the word table and
+re-assembles each text's known vectors, which are summed in token order.  The
 word table is broadcast only when a row count proves it small; a large
 vocabulary is joined by shuffle, where adaptive execution splits the hot
 words' partitions.
@@ -14,8 +14,7 @@ words' partitions.
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,17 +44,21 @@ def mean_vectors(
     ``df`` must hold one row per key.  ``words`` is a ``word, vector`` table,
     typically from ``word_table``.
     """
-    exploded = df.select(*keys, F.explode_outer(tokens_col).alias("word"))
+    exploded = df.select(*keys, F.posexplode_outer(tokens_col).alias("_pos", "word"))
     joined = exploded.join(words, "word", "left")
-    vec = array_to_vector(F.coalesce(F.col("vector"), zeros(dim)))
+    known = F.when(F.col("vector").isNotNull(), F.struct(F.col("_pos"), F.col("vector")))
     agg = joined.groupBy(*keys).agg(
         F.count("word").alias("_n"),
         F.count("vector").cast("int").alias("_known"),
-        Summarizer.sum(vec).alias("_sum"),
+        F.sort_array(F.collect_list(known)).alias("_hits"),
+    )
+    # Summed in token order, so the result does not depend on how the
+    # shuffle delivered the rows: two builds give bit-identical vectors.
+    total = F.aggregate(
+        F.col("_hits"), zeros(dim), lambda acc, h: F.zip_with(acc, h["vector"], lambda a, b: a + b)
     )
     features = F.when(
-        F.col("_known") > 0,
-        F.transform(vector_to_array(F.col("_sum")), lambda v: v / F.col("_n")),
+        F.col("_known") > 0, F.transform(total, lambda v: v / F.col("_n"))
     ).otherwise(zeros(dim))
     cols = [*keys, features.alias("features")]
     if known_col:
