@@ -221,3 +221,38 @@ def has_repeated_tag(tags) -> F.Column:
     """Some piece (empty pieces excluded) occurs twice."""
     nonempty = F.filter(tag_pieces(tags), lambda t: t != F.lit(""))
     return F.size(nonempty) != F.size(F.array_distinct(nonempty))
+
+
+def answer_latency_by_tag(
+    questions: DataFrame, answers: DataFrame, within_hours: float = 24.0, accuracy: int = 10_000
+) -> DataFrame:
+    """Per tag: questions, answered questions, median hours to first answer, share within a day.
+
+    A question's first answer is the earliest of its current answers, found
+    with a partial aggregate per parent id, so a question with a huge fan-out
+    reaches the join as one row.  The median is ``percentile_approx``, a
+    mergeable sketch with rank error at most 1/``accuracy``; an exact median
+    would buffer every value of a popular tag in one task.
+    """
+    first = (
+        answers.where(F.col("parent_id").isNotNull())
+        .groupBy(F.col("parent_id").alias("id"))
+        .agg(F.min("creation_date").alias("first_answer_at"))
+    )
+    hours = (F.unix_micros("first_answer_at") - F.unix_micros("creation_date")) / F.lit(3.6e9)
+    timed = (
+        questions.select("id", "creation_date", "tags")
+        .join(first, "id", "left")
+        .withColumn("hours", hours)
+    )
+    within = F.when(F.col("hours").isNotNull(), (F.col("hours") <= within_hours).cast("double"))
+    return (
+        question_tags(timed, "hours")
+        .groupBy("tag")
+        .agg(
+            F.count(F.lit(1)).alias("questions"),
+            F.count("hours").alias("answered"),
+            F.percentile_approx("hours", 0.5, accuracy).alias("median_hours_to_first_answer"),
+            F.avg(within).alias("answered_within_day_share"),
+        )
+    )

@@ -51,6 +51,12 @@ def tag_answer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_answer_quality(inp.current_questions, inp.pairs, sentiment)
 
 
+def answer_latency_by_tag(spark: SparkSession, data_dir: str, within_hours: float = 24.0) -> DataFrame:
+    """How fast each tag's questions get their first answer."""
+    inp = Inputs(spark, data_dir)
+    return tags.answer_latency_by_tag(inp.current_questions, inp.current_answers, within_hours)
+
+
 def approx_tag_counts(
     spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005
 ) -> DataFrame:

@@ -48,3 +48,35 @@ def test_approx_related_recall(spark, data_dir):
         .first()[0]
     )
     assert worst is None or worst <= 1e-9
+
+
+def test_answer_latency_by_tag_brute_force(spark, data_dir):
+    import pandas as pd
+
+    from askwell.plans import tags
+    from askwell.plans.inputs import Inputs
+
+    inp = Inputs(spark, data_dir)
+    q = inp.current_questions.select("id", "creation_date", "tags").toPandas()
+    a = inp.current_answers.select("parent_id", "creation_date").toPandas()
+    first = a.dropna(subset=["parent_id"]).groupby("parent_id")["creation_date"].min()
+    want = {}
+    for row in q.itertuples(index=False):
+        pieces = [t for t in (row.tags.split("|") if isinstance(row.tags, str) else []) if t]
+        fa = first.get(row.id)
+        hours = None if fa is None or pd.isna(fa) else (fa - row.creation_date).total_seconds() / 3600
+        for t in dict.fromkeys(pieces):
+            want.setdefault(t, []).append(hours)
+    got = {r.tag: r for r in tags.answer_latency_by_tag(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for t, hs in want.items():
+        known = sorted(h for h in hs if h is not None)
+        r = got[t]
+        assert r.questions == len(hs) and r.answered == len(known)
+        if known:
+            # The sketch is exact on groups this small: the value at rank ceil(n / 2).
+            assert abs(r.median_hours_to_first_answer - known[(len(known) + 1) // 2 - 1]) < 1e-6
+            share = sum(h <= 24.0 for h in known) / len(known)
+            assert abs(r.answered_within_day_share - share) < 1e-9
+        else:
+            assert r.median_hours_to_first_answer is None
