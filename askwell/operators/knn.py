@@ -186,7 +186,7 @@ def block_top_k(
     # Send every query block to every item block: an equi-join on ib.
     q_sent = q_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ni_blocks - 1))))
     work = q_sent.join(i_blocks, "ib")
-    return _rank(work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols)), spec, tie_cols)
+    return rank_partial(work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols)), spec, tie_cols)
 
 
 def _out_schema(tie_cols: list[str]) -> T.StructType:
@@ -201,7 +201,7 @@ def _out_schema(tie_cols: list[str]) -> T.StructType:
     )
 
 
-def _rank(partial: DataFrame, spec: KnnSpec, tie_cols: list[str]) -> DataFrame:
+def rank_partial(partial: DataFrame, spec: KnnSpec, tie_cols: list[str]) -> DataFrame:
     """Final ranking of the per-block survivors: at most k rows per query."""
     w = Window.partitionBy("query_id").orderBy(
         F.col("score").desc_nulls_last(), *[F.col(c).asc() for c in tie_cols]
@@ -285,7 +285,7 @@ def routed_top_k(
     )
     work = q_blocks.join(i_blocks, ["_route", "_sub"])
     partial = work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols))
-    return _rank(partial, spec, tie_cols)
+    return rank_partial(partial, spec, tie_cols)
 
 
 # Functions run inside Python tasks are shipped by value, so executors need
