@@ -14,9 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job benefits from: adaptive execution (coalesces small
-# shuffle partitions, splits skewed join partitions at run time) and UTC as
-# the session zone so calendar dates do not depend on the machine.
+# shuffle partitions, splits skewed join partitions at run time), UTC as the
+# session zone so calendar dates do not depend on the machine, and the
+# RocksDB state store, which keeps per-id stream state (one entry per post or
+# request id, growing with the feed) on disk instead of in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
