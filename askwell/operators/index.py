@@ -76,10 +76,17 @@ def index_pairs(
     words: DataFrame,
     dim: int,
 ) -> DataFrame:
-    """Index rows before vote normalisation: the raw ``score`` instead of ``score_norm``."""
+    """Index rows before vote normalisation: the raw ``score`` instead of ``score_norm``.
+
+    Answers are first reduced to those whose parent is one of ``questions``
+    (a semi join), so HTML and sentiment work is spent only on answers that
+    enter the index; the join after it reuses the semi join's partitioning
+    by question id.
+    """
     q = questions.select("id", "title", "tags")
     vectors = title_vectors(questions, stop_words, words, dim).select("id", "features")
-    a = answer_side(answers, lexicon)
+    wanted = answers.join(questions.select(F.col("id").alias("parent_id")), "parent_id", "left_semi")
+    a = answer_side(wanted, lexicon)
     return (
         q.join(a, q["id"] == a["parent_id"])
         .join(vectors, "id")
