@@ -59,30 +59,70 @@ def _block_count(df: DataFrame, rows_per_block: int) -> int:
     return max(1, math.ceil(n / rows_per_block))
 
 
-def _top_k_rows(key, k: int, tie_pos: np.ndarray):
-    """Per row of ``key`` (higher is better, -inf for excluded), the best k columns.
+# Candidates within this much of a row's k-th best matrix-product score (or
+# of a cosine bound) are re-scored exactly: a matrix product's last bits
+# depend on the block shape, far below this slack.
+TIE_SLACK = 1e-12
+# Cells re-scored per step, bounding the temporary (cells x dimension) array.
+RESCORE_CELLS = 65_536
 
-    Ties are broken by ``tie_pos`` ascending.  Returns (row_idx, col_idx)
-    arrays, ordered by row then rank.
+
+def _cell_key(spec: KnnSpec, dots, cos, bonus, q_ids, first_tie, slack: float = 0.0):
+    """Ranking key per cell: the score, NULL_RANK_KEY for a zero dot, -inf if excluded.
+
+    ``slack`` relaxes the cosine bounds, for choosing candidates from
+    approximate products.
     """
-    nq, ni = key.shape
-    if ni == 0 or nq == 0:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    kk = min(k, ni)
-    kth = -np.partition(-key, kk - 1, axis=1)[:, kk - 1]
-    rows, cols = np.nonzero(key >= kth[:, None])
-    vals = key[rows, cols]
-    order = np.lexsort((tie_pos[cols], -vals, rows))
-    rows, cols = rows[order], cols[order]
-    # Rank within each row, keep the first kk.
-    starts = np.searchsorted(rows, np.arange(nq))
-    rank = np.arange(len(rows)) - starts[rows]
-    keep = rank < kk
-    return rows[keep], cols[keep]
+    zero = dots == 0.0
+    excluded = np.zeros(np.broadcast(dots, first_tie).shape, dtype=bool)
+    if not spec.keep_null:
+        excluded |= zero
+    if spec.min_cosine is not None:
+        excluded |= ~(cos > spec.min_cosine - slack)
+    if spec.cosine_at_least is not None:
+        excluded |= ~(cos >= spec.cosine_at_least - slack)
+    if spec.exclude_self:
+        excluded |= q_ids == first_tie
+    key = np.where(zero, NULL_RANK_KEY, cos + bonus)
+    return np.where(excluded, -np.inf, key)
+
+
+def _candidates(rough_key, k: int | None):
+    """Cells worth exact scoring: all valid ones, or those near each row's k-th best."""
+    valid = np.isfinite(rough_key)
+    if k is None or rough_key.shape[1] == 0:
+        return np.nonzero(valid)
+    kk = min(k, rough_key.shape[1])
+    kth = -np.partition(-rough_key, kk - 1, axis=1)[:, kk - 1]
+    return np.nonzero(valid & (rough_key >= kth[:, None] - TIE_SLACK))
+
+
+def _exact_dots(Q, I, r, c):
+    """Dot products of the given cells, each summed over the dimension in a fixed order."""
+    out = np.empty(len(r), dtype=np.float64)
+    for lo in range(0, len(r), RESCORE_CELLS):
+        hi = lo + RESCORE_CELLS
+        out[lo:hi] = (Q[r[lo:hi]] * I[c[lo:hi]]).sum(axis=1)
+    return out
+
+
+def _best_per_row(rows, key, tie_pos, k: int, nq: int):
+    """Indices of each row's best ``k`` cells: key descending, then ``tie_pos``."""
+    order = np.lexsort((tie_pos, -key, rows))
+    ranked_rows = rows[order]
+    starts = np.searchsorted(ranked_rows, np.arange(nq))
+    rank = np.arange(len(order)) - starts[ranked_rows]
+    return order[rank < k]
 
 
 def _score_blocks(spec: KnnSpec, tie_cols: list[str]):
-    """The per-task function for ``mapInPandas``: one joined block pair per row."""
+    """The per-task function for ``mapInPandas``: one joined block pair per row.
+
+    A matrix product finds the candidate cells; their dot products are then
+    recomputed pair by pair, so a pair's score is the same in whatever block
+    it is scored, and equal scores are ordered by the tie columns, never by
+    rounding noise.
+    """
 
     def run(batches):
         for pdf in batches:
@@ -101,42 +141,34 @@ def _score_blocks(spec: KnnSpec, tie_cols: list[str]):
                 pos_order = np.lexsort(tuple(reversed(ties)))
                 tie_pos = np.empty(i_n, dtype=np.int64)
                 tie_pos[pos_order] = np.arange(i_n)
-                dots = Q @ I.T
                 qn = np.sqrt((Q * Q).sum(axis=1))
                 inn = np.sqrt((I * I).sum(axis=1))
+                rough = Q @ I.T
                 with np.errstate(divide="ignore", invalid="ignore"):
-                    cos = dots / (qn[:, None] * inn[None, :])
-                zero = dots == 0.0
-                score = cos + bonus[None, :]
-                excluded = np.zeros_like(zero)
-                if not spec.keep_null:
-                    excluded |= zero
-                if spec.min_cosine is not None:
-                    excluded |= ~(cos > spec.min_cosine)
-                if spec.cosine_at_least is not None:
-                    excluded |= ~(cos >= spec.cosine_at_least)
-                if spec.exclude_self:
-                    excluded |= q_ids[:, None] == ties[0][None, :]
-                # NULL scores rank after every real score, exclusions after both.
-                valid = ~excluded
-                key = np.where(zero, NULL_RANK_KEY, score)
-                key = np.where(valid, key, -np.inf)
-                if spec.k is None:
-                    r, c = np.nonzero(valid)
-                else:
-                    r, c = _top_k_rows(key, spec.k, tie_pos)
-                    keep = valid[r, c]
-                    r, c = r[keep], c[keep]
+                    rough_cos = rough / (qn[:, None] * inn[None, :])
+                rough_key = _cell_key(
+                    spec, rough, rough_cos, bonus[None, :], q_ids[:, None], ties[0][None, :], TIE_SLACK
+                )
+                r, c = _candidates(rough_key, spec.k)
                 if len(r) == 0:
                     continue
-                s = np.where(zero[r, c], np.nan, score[r, c])
-                cs = np.where(zero[r, c], np.nan, cos[r, c])
+                dots = _exact_dots(Q, I, r, c)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    cos = dots / (qn[r] * inn[c])
+                key = _cell_key(spec, dots, cos, bonus[c], q_ids[r], ties[0][c])
+                keep = np.nonzero(np.isfinite(key))[0]
+                if spec.k is not None:
+                    keep = keep[_best_per_row(r[keep], key[keep], tie_pos[c[keep]], spec.k, len(q_ids))]
+                if len(keep) == 0:
+                    continue
+                r, c, dots, cos = r[keep], c[keep], dots[keep], cos[keep]
+                zero = dots == 0.0
                 frame = {"query_id": q_ids[r]}
                 for name, t in zip(tie_cols, ties):
                     frame[name] = t[c]
-                frame["dot"] = dots[r, c]
-                frame["cosine"] = cs
-                frame["score"] = s
+                frame["dot"] = dots
+                frame["cosine"] = np.where(zero, np.nan, cos)
+                frame["score"] = np.where(zero, np.nan, cos + bonus[c])
                 out.append(pd.DataFrame(frame))
             if out:
                 yield pd.concat(out, ignore_index=True)

@@ -19,29 +19,57 @@ from askwell.functions.tags import contains_tag_text, has_tag
 PAIR_COLUMNS = ["id", "answer_id", "title", "body", "tags", "answers", "score"]
 
 
-def latest_by(df: DataFrame, key: str, order: list) -> DataFrame:
+def latest_by(df: DataFrame, key: str, order: list, last: Iterable[str] = ()) -> DataFrame:
     """Keep one row per ``key``: the first in ``order``, then by every other column.
 
-    The remaining columns (descending, NULLs last) make the order total, so
-    the kept row never depends on task timing, and a task recomputed after an
-    executor loss keeps the same row.  Planned as one hash shuffle on ``key``
-    with a group limit of one row, which Spark also applies before the
-    shuffle, so repeated deliveries are dropped map-side.
+    The remaining columns (descending, NULLs last; ``last`` ones at the end)
+    make the order total, so the kept row never depends on task timing, and
+    a task recomputed after an executor loss keeps the same row.  Planned as
+    one hash shuffle on ``key`` with a group limit of one row, which Spark
+    also applies before the shuffle, so repeated deliveries are dropped
+    map-side.
     """
-    rest = [F.col(c).desc_nulls_last() for c in df.columns if c != key]
-    w = Window.partitionBy(key).orderBy(*order, *rest)
+    last = [c for c in last if c in df.columns]
+    rest = [c for c in df.columns if c != key and c not in last] + last
+    w = Window.partitionBy(key).orderBy(*order, *[F.col(c).desc_nulls_last() for c in rest])
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+# Wide columns come last in the version order.  A job that does not read them
+# reduces the table without them and keeps exactly the same versions, because
+# the other columns decide first; Parquet then never reads the bodies.
+WIDE_COLUMNS = ("body",)
+
+
+def question_order() -> list:
+    """Later activity first: the version order of questions."""
+    return [F.col("last_activity_date").desc()]
+
+
+def answer_order() -> list:
+    """Latest edit (or creation), then latest arrival: the version order of answers."""
+    event_time = F.coalesce(F.col("last_edit_date"), F.col("creation_date"))
+    return [event_time.desc(), F.col("ingested_at").desc()]
+
+
+def question_heads(questions: DataFrame) -> DataFrame:
+    """``current_questions`` without ``body``; the bodies are never read."""
+    return latest_by(questions.drop(*WIDE_COLUMNS), "id", question_order())
+
+
+def answer_heads(answers: DataFrame) -> DataFrame:
+    """``current_answers`` without ``body``; the bodies are never read."""
+    return latest_by(answers.drop(*WIDE_COLUMNS), "id", answer_order())
+
+
 def current_questions(questions: DataFrame) -> DataFrame:
     """One row per question id: the version with the latest activity."""
-    return latest_by(questions, "id", [F.col("last_activity_date").desc()])
+    return latest_by(questions, "id", question_order(), last=WIDE_COLUMNS)
 
 
 def current_answers(answers: DataFrame) -> DataFrame:
     """One row per answer id: latest edit (or creation), then latest arrival."""
-    event_time = F.coalesce(F.col("last_edit_date"), F.col("creation_date"))
-    return latest_by(answers, "id", [event_time.desc(), F.col("ingested_at").desc()])
+    return latest_by(answers, "id", answer_order(), last=WIDE_COLUMNS)
 
 
 def pair_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:

@@ -56,6 +56,16 @@ class Inputs:
     def current_answers(self) -> DataFrame:
         return posts.current_answers(self.answers)
 
+    @cached_property
+    def question_heads(self) -> DataFrame:
+        """Current questions without ``body``, for jobs that never read it."""
+        return posts.question_heads(self.questions)
+
+    @cached_property
+    def answer_heads(self) -> DataFrame:
+        """Current answers without ``body``, for jobs that never read it."""
+        return posts.answer_heads(self.answers)
+
     @cached_property
     def requests(self) -> DataFrame:
         return requests.normalize_requests(self.search_requests)

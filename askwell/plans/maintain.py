@@ -61,7 +61,7 @@ class IndexStore:
 
 
 def python_questions(inp: Inputs, tag: str = "python") -> DataFrame:
-    return posts.filter_by_tag(inp.current_questions, tag)
+    return posts.filter_by_tag(inp.question_heads, tag)
 
 
 def merge_answers(

@@ -97,7 +97,7 @@ def filter_questions_by_exact_tag(
 def lookup_questions(
     spark: SparkSession, data_dir: str, ids: Iterable[int] = (4000002,)
 ) -> DataFrame:
-    return posts.lookup_questions(Inputs(spark, data_dir).current_questions, ids)
+    return posts.lookup_questions(Inputs(spark, data_dir).question_heads, ids)
 
 
 def pair_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,22 +133,22 @@ def normalize_answer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return posts.unanswered_questions(inp.current_questions, inp.current_answers)
+    return posts.unanswered_questions(inp.question_heads, inp.answer_heads)
 
 
 def orphan_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return posts.orphan_answers(inp.questions, inp.current_answers)
+    return posts.orphan_answers(inp.questions, inp.answer_heads)
 
 
 def answers_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return posts.answers_per_question(inp.current_questions, inp.current_answers)
+    return posts.answers_per_question(inp.question_heads, inp.answer_heads)
 
 
 def accepted_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return posts.accepted_answer_problems(inp.current_questions, inp.current_answers)
+    return posts.accepted_answer_problems(inp.question_heads, inp.answer_heads)
 
 
 # Reference SQL (DuckDB dialect, over the feeds registered as views under
@@ -158,10 +158,11 @@ CURRENT_QUESTIONS_SQL = """
 SELECT id, title, body, tags, owner_user_id, creation_date, last_activity_date,
        score, view_count, accepted_answer_id
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC,
-                 title DESC NULLS LAST, body DESC NULLS LAST, tags DESC NULLS LAST,
+                 title DESC NULLS LAST, tags DESC NULLS LAST,
                  owner_user_id DESC NULLS LAST, creation_date DESC NULLS LAST,
                  last_activity_date DESC NULLS LAST, score DESC NULLS LAST,
-                 view_count DESC NULLS LAST, accepted_answer_id DESC NULLS LAST) AS rn
+                 view_count DESC NULLS LAST, accepted_answer_id DESC NULLS LAST,
+                 body DESC NULLS LAST) AS rn
       FROM questions)
 WHERE rn = 1
 """
@@ -170,9 +171,10 @@ CURRENT_ANSWERS_SQL = """
 SELECT id, parent_id, body, score, owner_user_id, creation_date, last_edit_date, ingested_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id
                  ORDER BY coalesce(last_edit_date, creation_date) DESC, ingested_at DESC,
-                          parent_id DESC NULLS LAST, body DESC NULLS LAST, score DESC NULLS LAST,
+                          parent_id DESC NULLS LAST, score DESC NULLS LAST,
                           owner_user_id DESC NULLS LAST, creation_date DESC NULLS LAST,
-                          last_edit_date DESC NULLS LAST, ingested_at DESC NULLS LAST) AS rn
+                          last_edit_date DESC NULLS LAST, ingested_at DESC NULLS LAST,
+                          body DESC NULLS LAST) AS rn
       FROM answers)
 WHERE rn = 1
 """

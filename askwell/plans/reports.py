@@ -25,7 +25,7 @@ def late_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_answer_score_quantiles(
     spark: SparkSession, data_dir: str, probabilities=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10_000
 ) -> DataFrame:
-    return sketches.score_quantiles(Inputs(spark, data_dir).current_answers, probabilities, accuracy)
+    return sketches.score_quantiles(Inputs(spark, data_dir).answer_heads, probabilities, accuracy)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

@@ -35,7 +35,7 @@ def _words(inp: Inputs) -> DataFrame:
 
 def embed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return idx.title_vectors(inp.current_questions, inp.stop_words, _words(inp), inp.vector_dim)
+    return idx.title_vectors(inp.question_heads, inp.stop_words, _words(inp), inp.vector_dim)
 
 
 def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def given_vector_index(inp: Inputs, tag: str | None = "python") -> DataFrame:
     """Index rows for the pairs of questions whose tags contain ``tag`` (all when None)."""
-    q = inp.current_questions
+    q = inp.question_heads
     if tag is not None:
         q = posts.filter_by_tag(q, tag)
     return idx.title_index(q, inp.current_answers, inp.stop_words, inp.lexicon, _words(inp), inp.vector_dim)
@@ -163,7 +163,7 @@ def evaluate_self_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _title_vectors(spark: SparkSession, inp: Inputs) -> DataFrame:
-    vecs = idx.title_vectors(inp.current_questions, inp.stop_words, _words(inp), inp.vector_dim)
+    vecs = idx.title_vectors(inp.question_heads, inp.stop_words, _words(inp), inp.vector_dim)
     return materialize(spark, vecs, "title_vectors")
 
 
@@ -188,7 +188,7 @@ def recommend_tags(spark: SparkSession, data_dir: str, k: int = 10, n: int = 5)
         idx.query_vectors(inp.requests, inp.stop_words, _words(inp), inp.vector_dim),
         "query_vectors",
     )
-    tagged = neighbours.tagged_candidates(inp.current_questions, titles)
+    tagged = neighbours.tagged_candidates(inp.question_heads, titles)
     recs = neighbours.recommend(
         qv.select(F.col("request_id").alias("query_id"), F.col("features").alias("qvec")), tagged, k, n
     )
@@ -198,8 +198,8 @@ def recommend_tags(spark: SparkSession, data_dir: str, k: int = 10, n: int = 5)
 def recommend_tags_untagged(spark: SparkSession, data_dir: str, k: int = 10, n: int = 5) -> DataFrame:
     inp = Inputs(spark, data_dir)
     titles = _title_vectors(spark, inp)
-    tagged = neighbours.tagged_candidates(inp.current_questions, titles)
-    targets = neighbours.untagged_targets(inp.current_questions, titles)
+    tagged = neighbours.tagged_candidates(inp.question_heads, titles)
+    targets = neighbours.untagged_targets(inp.question_heads, titles)
     recs = neighbours.recommend(targets, tagged, k, n)
     return recs.withColumnRenamed("query_id", "id")
 
@@ -207,7 +207,7 @@ def recommend_tags_untagged(spark: SparkSession, data_dir: str, k: int = 10, n:
 def evaluate_tag_recommendation(spark: SparkSession, data_dir: str, k: int = 10, n: int = 5) -> DataFrame:
     inp = Inputs(spark, data_dir)
     titles = _title_vectors(spark, inp)
-    return neighbours.evaluate_recommendation(inp.current_questions, titles, k, n)
+    return neighbours.evaluate_recommendation(inp.question_heads, titles, k, n)
 
 
 def duplicate_question_groups(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:

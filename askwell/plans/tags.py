@@ -12,35 +12,35 @@ from askwell.plans.posts import CURRENT_QUESTIONS_SQL
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.tag_counts(Inputs(spark, data_dir).current_questions)
+    return tags.tag_counts(Inputs(spark, data_dir).question_heads)
 
 
 def top_tags(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return tags.top_tags(Inputs(spark, data_dir).current_questions, n)
+    return tags.top_tags(Inputs(spark, data_dir).question_heads, n)
 
 
 def tag_weights(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    return tags.tag_weights(Inputs(spark, data_dir).current_questions, n)
+    return tags.tag_weights(Inputs(spark, data_dir).question_heads, n)
 
 
 def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.tag_coverage(Inputs(spark, data_dir).current_questions)
+    return tags.tag_coverage(Inputs(spark, data_dir).question_heads)
 
 
 def tag_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.tag_statistics(Inputs(spark, data_dir).current_questions)
+    return tags.tag_statistics(Inputs(spark, data_dir).question_heads)
 
 
 def tags_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.tags_per_question(Inputs(spark, data_dir).current_questions)
+    return tags.tags_per_question(Inputs(spark, data_dir).question_heads)
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.tag_cooccurrence(Inputs(spark, data_dir).current_questions)
+    return tags.tag_cooccurrence(Inputs(spark, data_dir).question_heads)
 
 
 def tag_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.tag_counts_by_month(Inputs(spark, data_dir).current_questions)
+    return tags.tag_counts_by_month(Inputs(spark, data_dir).question_heads)
 
 
 def tag_answer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,25 +48,25 @@ def tag_answer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     sentiment = answer_side(inp.current_answers, inp.lexicon).select(
         F.col("answer_id").alias("id"), "sentiment"
     )
-    return tags.tag_answer_quality(inp.current_questions, inp.pairs, sentiment)
+    return tags.tag_answer_quality(inp.question_heads, inp.pairs, sentiment)
 
 
 def answer_latency_by_tag(spark: SparkSession, data_dir: str, within_hours: float = 24.0) -> DataFrame:
     """How fast each tag's questions get their first answer."""
     inp = Inputs(spark, data_dir)
-    return tags.answer_latency_by_tag(inp.current_questions, inp.current_answers, within_hours)
+    return tags.answer_latency_by_tag(inp.question_heads, inp.answer_heads, within_hours)
 
 
 def approx_tag_counts(
     spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005
 ) -> DataFrame:
-    return sketches.frequent_tags(Inputs(spark, data_dir).current_questions, support, error)
+    return sketches.frequent_tags(Inputs(spark, data_dir).question_heads, support, error)
 
 
 def approx_distinct_askers_per_tag(
     spark: SparkSession, data_dir: str, lg_config_k: int = 14
 ) -> DataFrame:
-    return sketches.distinct_askers_per_tag(Inputs(spark, data_dir).current_questions, lg_config_k)
+    return sketches.distinct_askers_per_tag(Inputs(spark, data_dir).question_heads, lg_config_k)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
