@@ -26,12 +26,24 @@ _SEPARATORS = r"[\s\p{Z}\x1C-\x1F\x85/–—-]+"
 NEGATIONS = ["no", "not", "never", "nt"]
 
 
-def pieces(c: Column) -> Column:
-    """Lower-cased, punctuation-free pieces of a text, stop words kept."""
+def tokenize(c: Column) -> Column:
+    """Split a text into lower-cased pieces; NULL text counts as empty.
+
+    Contraction endings become pieces of their own; empty pieces are dropped.
+    """
     text = F.lower(F.coalesce(c, F.lit("")))
     text = F.regexp_replace(text, _CONTRACTION, " $1$2")
-    raw = F.split(text, _SEPARATORS)
-    cleaned = F.transform(raw, lambda p: F.regexp_replace(p, NON_WORD_CHAR, ""))
+    return F.filter(F.split(text, _SEPARATORS), lambda p: p != F.lit(""))
+
+
+def lowercase_tokens(tokens: Column) -> Column:
+    """Lower-case every token (a no-op after ``tokenize``, kept as its own step)."""
+    return F.transform(tokens, lambda t: F.lower(t))
+
+
+def strip_punctuation(tokens: Column) -> Column:
+    """Delete non-word characters inside tokens and drop tokens left empty (``c++`` -> ``c``)."""
+    cleaned = F.transform(tokens, lambda p: F.regexp_replace(p, NON_WORD_CHAR, ""))
     return F.filter(cleaned, lambda p: p != F.lit(""))
 
 
@@ -43,8 +55,22 @@ def drop_words(tokens: Column, words: Iterable[str]) -> Column:
     return F.filter(tokens, lambda t: ~t.isin(words))
 
 
+def normalize_tokens(tokens: Column, stop_words: Iterable[str]) -> Column:
+    """Lower case, then punctuation stripped, then stop words dropped, in that order.
+
+    Punctuation goes first, so a stop word written with an apostrophe
+    (``don't``) never matches its stripped token (``dont``).
+    """
+    return drop_words(strip_punctuation(lowercase_tokens(tokens)), stop_words)
+
+
+def pieces(c: Column) -> Column:
+    """Lower-cased, punctuation-free pieces of a text, stop words kept."""
+    return strip_punctuation(tokenize(c))
+
+
 def tokens(c: Column, stop_words: Iterable[str]) -> Column:
-    """The token list used for vectors and vocabulary."""
+    """The token list used for vectors and vocabulary: ``tokenize`` then ``normalize_tokens``."""
     return drop_words(pieces(c), stop_words)
 
 

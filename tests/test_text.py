@@ -112,3 +112,26 @@ def test_title_vectors_match_brute_force(spark, odd_dir):
             want = [sum(v[i] for v in known) / len(r.t) for i in range(dim)]
         assert got[r.id].known_tokens == len(known)
         assert got[r.id].features == pytest.approx(want, abs=1e-9)
+
+
+def test_token_steps_compose_to_tokens(spark):
+    rows = [
+        ("Don't use C++ / C# -- it's   'fine'",),
+        ("  ÉCOLE  naïve café—résumé  ",),
+        ("",),
+        (None,),
+        ("The the THE a an",),
+    ]
+    df = spark.createDataFrame(rows, "t string")
+    stop = ["the", "a", "an", "it", "don't"]
+    out = df.select(
+        text.tokens(F.col("t"), stop).alias("one"),
+        text.normalize_tokens(text.tokenize(F.col("t")), stop).alias("steps"),
+        text.strip_punctuation(F.array(F.lit("c++"), F.lit("!!"), F.lit("c#"))).alias("punct"),
+    ).collect()
+    for r in out:
+        assert r.one == r.steps
+    assert out[0].punct == ["c", "c"]
+    # Contractions split off before stop words apply: "don't" leaves "do" and "nt".
+    assert out[0].one[:2] == ["do", "nt"]
+    assert out[3].one == [] and out[2].one == []
