@@ -172,18 +172,17 @@ def tag_counts_by_month(questions: DataFrame) -> DataFrame:
     )
 
 
-def tag_answer_quality(
-    questions: DataFrame, pairs: DataFrame, answer_sentiment: DataFrame
-) -> DataFrame:
+def tag_answer_quality(questions: DataFrame, scored_answers: DataFrame) -> DataFrame:
     """Per tag: questions, answered questions, answers, mean votes, mean sentiment.
 
-    Pairs are first reduced to one row per question (partial aggregation
-    absorbs a hot question) before meeting the tag explosion.
+    ``scored_answers``: ``parent_id, score, sentiment`` per current answer.
+    Answers are reduced to one row per question first (partial aggregation
+    absorbs a question with a huge fan-out), and only then meet the
+    questions and their tag explosion, so each question joins as one row.
     """
     per_question = (
-        pairs.join(answer_sentiment, pairs["answer_id"] == answer_sentiment["id"], "left")
-        .drop(answer_sentiment["id"])
-        .groupBy("id")
+        scored_answers.where(F.col("parent_id").isNotNull())
+        .groupBy(F.col("parent_id").alias("id"))
         .agg(
             F.count(F.lit(1)).alias("_answers"),
             F.sum("score").alias("_score_sum"),

@@ -44,11 +44,10 @@ def tag_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_answer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answered share, mean votes and mean sentiment per tag (bodies read once, for sentiment)."""
     inp = Inputs(spark, data_dir)
-    sentiment = answer_side(inp.current_answers, inp.lexicon).select(
-        F.col("answer_id").alias("id"), "sentiment"
-    )
-    return tags.tag_answer_quality(inp.question_heads, inp.pairs, sentiment)
+    scored = answer_side(inp.current_answers, inp.lexicon).select("parent_id", "score", "sentiment")
+    return tags.tag_answer_quality(inp.question_heads, scored)
 
 
 def answer_latency_by_tag(spark: SparkSession, data_dir: str, within_hours: float = 24.0) -> DataFrame:

@@ -130,3 +130,37 @@ def test_bounded_related_and_links_are_exact(spark, data_dir):
     _exact_vs_bounded(spark, queries, vecs, KnnSpec(k=5, keep_null=False, exclude_self=True), ["id"], None, ivf)
     links = KnnSpec(k=None, keep_null=False, cosine_at_least=0.95, exclude_self=True)
     _exact_vs_bounded(spark, queries, vecs, links, ["id"], None, ivf)
+
+
+def test_tag_answer_quality_brute_force(spark, data_dir):
+    from askwell.operators.index import answer_side
+    from askwell.plans import tags
+
+    inp = Inputs(spark, data_dir)
+    q = inp.current_questions.select("id", "tags").toPandas()
+    side = answer_side(inp.current_answers, inp.lexicon).select("parent_id", "score", "sentiment").toPandas()
+    by_parent = {}
+    for r in side.itertuples(index=False):
+        if r.parent_id == r.parent_id and r.parent_id is not None:
+            by_parent.setdefault(int(r.parent_id), []).append(r)
+    want = {}
+    for row in q.itertuples(index=False):
+        pieces = [t for t in (row.tags.split("|") if isinstance(row.tags, str) else []) if t]
+        for t in dict.fromkeys(pieces):
+            want.setdefault(t, []).append(by_parent.get(int(row.id), []))
+    got = {r.tag: r for r in tags.tag_answer_quality(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for t, per_q in want.items():
+        pairs = [a for answers in per_q for a in answers]
+        scores = [a.score for a in pairs if a.score == a.score and a.score is not None]
+        sents = [a.sentiment for a in pairs if a.sentiment == a.sentiment and a.sentiment is not None]
+        r = got[t]
+        assert (r.questions, r.answered, r.answers) == (len(per_q), sum(1 for a in per_q if a), len(pairs))
+        if scores:
+            assert abs(r.mean_score - sum(scores) / len(scores)) < 1e-9
+        else:
+            assert r.mean_score is None
+        if sents:
+            assert abs(r.mean_sentiment - sum(sents) / len(sents)) < 1e-9
+        else:
+            assert r.mean_sentiment is None
