@@ -152,9 +152,13 @@ def _score_blocks(spec: KnnSpec, tie_cols: list[str]):
                 r, c = _candidates(rough_key, spec.k)
                 if len(r) == 0:
                     continue
-                dots = _exact_dots(Q, I, r, c)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    cos = dots / (qn[r] * inn[c])
+                if spec.k is None and spec.min_cosine is None and spec.cosine_at_least is None:
+                    # Nothing is ranked or cut at a bound: the product's values serve.
+                    dots, cos = rough[r, c], rough_cos[r, c]
+                else:
+                    dots = _exact_dots(Q, I, r, c)
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        cos = dots / (qn[r] * inn[c])
                 key = _cell_key(spec, dots, cos, bonus[c], q_ids[r], ties[0][c])
                 keep = np.nonzero(np.isfinite(key))[0]
                 if spec.k is not None:
