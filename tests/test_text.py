@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from askwell.functions import markup, sentiment, text
+from askwell.functions import markup, text
 from askwell.operators import index as idx
 from askwell.operators.embedding import word_table
 from askwell.plans.inputs import Inputs
