@@ -164,3 +164,30 @@ def test_tag_answer_quality_brute_force(spark, data_dir):
             assert abs(r.mean_sentiment - sum(sents) / len(sents)) < 1e-9
         else:
             assert r.mean_sentiment is None
+
+
+def test_top_k_distinct_questions_from_all_pair_scores(spark, data_dir):
+    all_pairs = search.blend_scores(spark, data_dir).collect()
+    best = {}
+    for r in all_pairs:
+        key = (r.request_id, r.id)
+        rank_key = (r.similarity_score is None, -(r.similarity_score or 0.0), r.answer_id)
+        if key not in best or rank_key < best[key][0]:
+            best[key] = (rank_key, r)
+    per_request = {}
+    for (req, qid), (_, r) in best.items():
+        per_request.setdefault(req, []).append(r)
+    want = {}
+    for req, rows in per_request.items():
+        rows.sort(key=lambda r: (r.similarity_score is None, -(r.similarity_score or 0.0), r.id))
+        for i, r in enumerate(rows[:3], start=1):
+            want[(req, i)] = (r.id, r.answer_id, r.similarity_score)
+    got = {
+        (r.request_id, r.rank): (r.id, r.answer_id, r.similarity_score)
+        for r in search.top_k_distinct_questions(spark, data_dir).collect()
+    }
+    assert set(got) == set(want)
+    for key, (qid, aid, score) in want.items():
+        g = got[key]
+        assert g[:2] == (qid, aid)
+        assert (score is None and g[2] is None) or abs(score - g[2]) <= 1e-9
