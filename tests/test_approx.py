@@ -191,3 +191,40 @@ def test_top_k_distinct_questions_from_all_pair_scores(spark, data_dir):
         g = got[key]
         assert g[:2] == (qid, aid)
         assert (score is None and g[2] is None) or abs(score - g[2]) <= 1e-9
+
+
+def test_recommend_tags_brute_force(spark, data_dir):
+    import numpy as np
+
+    titles = {r.id: np.asarray(r.features) for r in search.embed_titles(spark, data_dir).collect()}
+    queries = {r.request_id: np.asarray(r.features) for r in search.embed_queries(spark, data_dir).collect()}
+    q_tags = {}
+    for r in Inputs(spark, data_dir).current_questions.select("id", "tags").collect():
+        pieces = [t for t in (r.tags.split("|") if r.tags else []) if t]
+        if pieces:
+            q_tags[r.id] = list(dict.fromkeys(pieces))
+    want, all_scores = {}, {}
+    for req, qv in queries.items():
+        qn = np.linalg.norm(qv)
+        cands = []
+        for qid, tv in titles.items():
+            if qid not in q_tags or qn == 0 or not tv.any():
+                continue
+            cos = float(qv @ tv) / (qn * np.linalg.norm(tv))
+            if cos > 0:
+                cands.append((-cos, qid, cos))
+        cands.sort()
+        scores = {}
+        for _, qid, cos in cands[:10]:
+            for t in q_tags[qid]:
+                scores[t] = scores.get(t, 0.0) + cos
+        all_scores[req] = scores
+        for i, (t, s) in enumerate(sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5], start=1):
+            want[(req, i)] = (t, s)
+    got = {(r.request_id, r.rank): (r.tag, r.score) for r in search.recommend_tags(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, (tag, score) in want.items():
+        got_tag, got_score = got[key]
+        assert abs(got_score - score) <= 1e-9
+        # Scores within rounding of each other may come out in either order.
+        assert got_tag == tag or abs(all_scores[key[0]].get(got_tag, float("inf")) - score) <= 1e-9
