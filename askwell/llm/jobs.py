@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askwell.llm import personal_data, quality_model, quality_rules, secret_scan
+from askwell.llm import decontaminate, mixture, personal_data, quality_model, quality_rules, secret_scan, shards, token_files
 from askwell.llm.texts import id_remainder
+from askwell.session import work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +40,29 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measurements of every text and whether the cascade keeps it."""
     return quality_rules.judge(table(spark, data_dir, "documents"), with_counts=True)
+
+
+def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and describe each document's ids."""
+    docs, path = table(spark, data_dir, "documents"), work_dir(spark, "tokens")
+    token_files.write_token_files(docs, path)
+    found = token_files.read_token_files(spark, path, docs.schema["doc_id"].dataType.simpleString())
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into 24 shards of near-equal bytes and number the rows of each."""
+    dealt = shards.shard_documents(table(spark, data_dir, "documents"), shards=24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, one row per document and item."""
+    return decontaminate.find_test_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def weigh_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sampling probability in the target mixture, and whether it is drawn."""
+    weighed = mixture.sampling_probabilities(table(spark, data_dir, "documents"))
+    drawn = mixture.sampled(F.col("doc.doc_id"), F.col("probability")).alias("sampled")
+    return weighed.select("doc.doc_id", "source", "lang", "topic", "tokens", "probability", drawn)

@@ -74,3 +74,21 @@ def map_texts(
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
+
+
+def keep_texts(docs: DataFrame, make: Callable[[], Callable[[bytes], bool]], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text satisfies a function.
+
+    The test runs where the rows are read, so nothing is joined or shuffled.
+    """
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holds = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = part.column(at).cast(pa.large_binary()).to_pylist()
+                yield part.filter(pa.array([bool(holds(t or b"")) for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
