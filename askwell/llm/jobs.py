@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askwell.llm import decontaminate, mixture, personal_data, quality_model, quality_rules, secret_scan, shards, token_files
+from askwell.llm import decontaminate, language_model, mixture, personal_data, quality_model, quality_rules, secret_scan, shards, token_files
 from askwell.llm.texts import id_remainder
 from askwell.session import work_dir
 
@@ -66,3 +66,10 @@ def weigh_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     weighed = mixture.sampling_probabilities(table(spark, data_dir, "documents"))
     drawn = mixture.sampled(F.col("doc.doc_id"), F.col("probability")).alias("sampled")
     return weighed.select("doc.doc_id", "source", "lang", "topic", "tokens", "probability", drawn)
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every text under a model of the documents outside the held-out seventh."""
+    held_out = id_remainder("doc_id", 7) == 2
+    scored = language_model.score(table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
