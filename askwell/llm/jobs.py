@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askwell.llm import decontaminate, language_model, mixture, personal_data, quality_model, quality_rules, secret_scan, shards, token_files
+from askwell.llm import decontaminate, language_model, mixture, personal_data, quality_model, quality_rules, secret_scan, shards, similarity_join, token_files
 from askwell.llm.texts import id_remainder
 from askwell.session import work_dir
 
@@ -73,3 +73,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 7) == 2
     scored = language_model.score(table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of shingles and its class of near duplicates."""
+    return similarity_join.similar_classes(table(spark, data_dir, "documents"))

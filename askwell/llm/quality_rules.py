@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askwell.llm.texts import map_texts, text_batches
+from askwell.llm.texts import keep_texts, map_texts, text_batches
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
@@ -154,3 +154,14 @@ def judge(
 
     fields = f"{COUNTS}, base_failed boolean, kept boolean" if with_counts else "kept boolean"
     return map_texts(docs, lambda: verdict, fields, id_col, text_col)
+
+
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that no rule rejects, with their own columns."""
+    ordered = order_rules(docs, rules, sample_rows, text_col)
+
+    def passes(raw: bytes) -> bool:
+        page = Page(raw)
+        return not any(rule.rejects(page) for rule in ordered)
+
+    return keep_texts(docs, lambda: passes, text_col)
