@@ -61,39 +61,35 @@ def split_evenly(rows: DataFrame, dimensions: list[str], shards: int) -> DataFra
 
     ``rows`` must be cheap to read again, such as a stored table.
     """
+    spark = rows.sparkSession
     whole = rows.agg(*[(F.max(d) - F.min(d)).alias(d) for d in dimensions]).first()
     state = rows.select(
         "*", F.lit(0).alias("node"), F.lit(shards).alias("leaves"),
         F.floor(F.col("text_crc32") / 65536).alias("copy"), F.pmod(F.xxhash64("doc_id"), 65536).cast("int").alias("spread"),
     )
     keys = ["value", "copy", "spread"]
+    names = [*rows.columns, "copy", "spread", "node", "leaves"]
     while shards > 1:
         widths = [((F.max(d) - F.min(d)) / float(whole[d] or 1)).alias(f"w_{d}") for d in dimensions]
         nodes = state.where("leaves > 1").groupBy("node", "leaves").agg(F.sum("size").alias("total"), *widths)
         widest = F.greatest(*[F.col(f"w_{d}") for d in dimensions], F.lit(0.0))
         axis = F.coalesce(*[F.when(F.col(f"w_{d}") == widest, F.lit(i)) for i, d in enumerate(dimensions)], F.lit(0))
-        share = F.floor(F.col("leaves") / 2) / F.col("leaves")
-        nodes = _stored(nodes.select("node", axis.alias("axis"), (F.col("total") * share).alias("want")), work_dir(rows.sparkSession, "shards"))
+        half = F.floor(F.col("leaves") / 2).cast("int")
+        nodes = _stored(nodes.select("node", axis.alias("axis"), (F.col("total") * half / F.col("leaves")).alias("want")), work_dir(spark, "shards"))
         value = reduce(lambda found, i: F.when(F.col("axis") == i, F.col(dimensions[i])).otherwise(found), range(len(dimensions)), F.lit(0))
-        placed = state.join(F.broadcast(nodes.select("node", "axis")), "node").withColumn("value", value.cast("bigint"))
-        cuts = _cut(placed, nodes, keys)
+        placed = state.join(F.broadcast(nodes.select("node", "axis")), "node", "left").withColumn("value", value.cast("bigint"))
+        cuts = _cut(placed.where("leaves > 1"), nodes, keys)
         left, tied = F.lit(False), F.lit(True)
         for k in keys:
             left = left | (tied & (F.col(k) < F.col(f"cut_{k}")))
             tied = tied & (F.col(k) == F.col(f"cut_{k}"))
         left = left | (tied & F.col("fits"))
-        half = F.floor(F.col("leaves") / 2).cast("int")
-        state = (
-            state.join(F.broadcast(nodes.select("node", "axis")), "node", "left")
-            .withColumn("value", value.cast("bigint"))
-            .join(F.broadcast(cuts), "node", "left")
-            .withColumn("left", F.when(F.col("leaves") > 1, left))
-            .select(
-                *rows.columns, "copy", "spread",
-                F.when(F.col("left") | F.col("left").isNull(), F.col("node")).otherwise(F.col("node") + half).alias("node"),
-                F.when(F.col("left").isNull(), F.col("leaves")).when(F.col("left"), half).otherwise(F.col("leaves") - half).alias("leaves"),
-            )
+        moved = placed.join(F.broadcast(cuts), "node", "left").withColumn("left", left).select(
+            *names[:-2],
+            F.when((F.col("leaves") == 1) | F.col("left"), F.col("node")).otherwise(F.col("node") + half).alias("node"),
+            F.when(F.col("leaves") == 1, 1).when(F.col("left"), half).otherwise(F.col("leaves") - half).alias("leaves"),
         )
+        state = _stored(moved, work_dir(spark, "shards"))  # ids and numbers only; keeps every level's plan short
         shards = -(-shards // 2)
     return state.select(*rows.columns, F.col("node").alias("shard"))
 
@@ -138,5 +134,5 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     stored = _stored(metadata(docs), work_dir(spark, "shards"))
     if shards is None:
         shards = max(1, -(-(stored.agg(F.sum("size")).first()[0] or 0) // target_bytes))
-    sharded = _stored(split_evenly(stored, ["length", "language"], shards), work_dir(spark, "shards"))
+    sharded = split_evenly(stored, ["length", "language"], shards)
     return number_rows(sharded, [F.col("doc_id"), F.col("text_crc32")]).select("doc_id", "size", "text_crc32", "shard", "slot")
