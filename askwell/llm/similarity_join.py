@@ -273,7 +273,8 @@ def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     path = work_dir(docs.sparkSession, "similarity-join")
     classes.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).write.parquet(path)
     kept = docs.sparkSession.read.schema(f"kept_id {docs.schema[id_col].dataType.simpleString()}").parquet(path)
-    rows = docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
+    # Both sides are large for any corpus worth the join, so the plan is the same for all.
+    rows = docs.join(kept.hint("merge"), F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
     if kept.groupBy("kept_id").count().where("count > 1").isEmpty():
         return rows
     return rows.dropDuplicates([id_col, text_col])
