@@ -19,7 +19,7 @@ WORD_CHAR = r"[\p{L}\p{N}_]"
 NON_WORD_CHAR = r"[^\p{L}\p{N}_]"
 # English contraction endings split off as their own piece when followed by a
 # non-word character or the end; straight or curly apostrophe.
-_CONTRACTION = r"(n['’]t|['’](?:s|m|d|ll|re|ve))([^\p{L}\p{N}_]|\z)"
+_CONTRACTION = r"(n['’]t|['’](?:s|m|d|ll|re|ve))(?=[^\p{L}\p{N}_]|\z)"
 # Piece separators: Unicode white space, slash, hyphen, en dash, em dash.
 _SEPARATORS = r"[\s\p{Z}\x1C-\x1F\x85/–—-]+"
 # Negation words that flip a sentiment hit; ``nt`` is what remains of n't.
@@ -32,7 +32,7 @@ def tokenize(c: Column) -> Column:
     Contraction endings become pieces of their own; empty pieces are dropped.
     """
     text = F.lower(F.coalesce(c, F.lit("")))
-    text = F.regexp_replace(text, _CONTRACTION, " $1$2")
+    text = F.regexp_replace(text, _CONTRACTION, " $1")
     return F.filter(F.split(text, _SEPARATORS), lambda p: p != F.lit(""))
 
 

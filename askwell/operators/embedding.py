@@ -19,16 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askwell.functions.vectors import zeros
-from askwell.sources.tables import fits_broadcast
 
-# Word tables up to this many rows are broadcast to every task.
-BROADCAST_WORDS = 2_000_000
 
-
-def word_table(vectors: DataFrame, max_broadcast_rows: int = BROADCAST_WORDS) -> DataFrame:
-    """``word, vector`` ready to join: broadcast-hinted when provably small."""
-    table = vectors.select("word", "vector")
-    return F.broadcast(table) if fits_broadcast(table, max_broadcast_rows) else table
+def word_table(vectors: DataFrame) -> DataFrame:
+    """``word, vector`` ready to join; Spark broadcasts it when its bytes allow."""
+    return vectors.select("word", "vector")
 
 
 def mean_vectors(

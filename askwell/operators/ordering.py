@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from askwell.session import ensure_checkpoint_dir
+
 
 def global_rank(
     df: DataFrame,
@@ -35,6 +37,10 @@ def global_rank(
         running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranged = ranged.withColumn("_local_sum", F.sum(sum_of).over(running))
         part_aggs.append(F.sum(sum_of).alias("_s"))
+    # Both uses below must see the same ranges, and each run of a range
+    # partitioning may sample other bounds.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     # One row per range partition: the counts (and sums) of all earlier ranges.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_part").agg(*part_aggs)

@@ -76,8 +76,9 @@ def pair_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Inner join of questions to their answers: one row per (id, answer_id).
 
     Unanswered questions and unpaired answers drop out.  A popular question
-    fans out to many rows; adaptive execution splits that skewed join
-    partition across tasks.
+    fans out to many rows.  The hash in the join condition makes Spark shuffle
+    both sides for the join itself, which is what lets adaptive execution
+    split that skewed partition across tasks.
     """
     q = questions.select("id", "title", "body", "tags")
     a = answers.select(
@@ -86,7 +87,8 @@ def pair_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
         F.col("body").alias("answers"),
         F.col("score"),
     )
-    return q.join(a, q["id"] == a["parent_id"], "inner").select(*PAIR_COLUMNS)
+    same = (q["id"] == a["parent_id"]) & (F.xxhash64(q["id"]) == F.xxhash64(a["parent_id"]))
+    return q.join(a, same, "inner").select(*PAIR_COLUMNS)
 
 
 def filter_by_tag(df: DataFrame, tag: str = "python") -> DataFrame:

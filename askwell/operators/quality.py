@@ -17,7 +17,9 @@ LONG_BODY_CHARS = 10_000
 
 
 def row_fingerprint(df: DataFrame) -> list[Column]:
+    # Spark's hashes skip nulls, so the places of the nulls are hashed too.
     cols = [F.col(c) for c in df.columns]
+    cols += [c.isNull() for c in cols]
     return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
 
 

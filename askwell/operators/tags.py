@@ -255,3 +255,21 @@ def answer_latency_by_tag(
             F.avg(within).alias("answered_within_day_share"),
         )
     )
+
+
+def top_answerers(questions: DataFrame, answers: DataFrame, n: int = 10) -> DataFrame:
+    """Per tag, the ``n`` users whose answers collect the most votes; ties go to the smaller user id.
+
+    Answers are summed per question and user before the join, so a question
+    with a large share of all answers sends one row per user.
+    """
+    summed = (
+        answers.where("owner_user_id is not null")
+        .groupBy(F.col("parent_id").alias("id"), F.col("owner_user_id").alias("user_id"))
+        .agg(F.sum(F.coalesce("score", F.lit(0))).alias("votes"), F.count(F.lit(1)).alias("answers"))
+    )
+    tagged = questions.select("id", tag_list(F.col("tags")).alias("tags"))
+    each = summed.join(tagged, "id").select("user_id", "votes", "answers", F.explode("tags").alias("tag"))
+    users = each.groupBy("tag", "user_id").agg(F.sum("votes").alias("votes"), F.sum("answers").alias("answers"))
+    place = F.row_number().over(Window.partitionBy("tag").orderBy(F.desc("votes"), "user_id"))
+    return users.withColumn("rank", place).where(F.col("rank") <= n).select("tag", "rank", "user_id", "votes", "answers")

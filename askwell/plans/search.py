@@ -8,10 +8,12 @@ count its inputs without recomputing them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askwell.functions.tags import has_tag
+from askwell.functions.tags import has_tag, tag_list
 from askwell.operators import index as idx
 from askwell.operators import neighbours, posts, search
 from askwell.operators.ann import IvfSpec
@@ -21,6 +23,8 @@ from askwell.plans.inputs import Inputs
 from askwell.session import work_dir
 from askwell.sources import sinks
 
+TYPED_QUESTIONS = ("How do I reverse a list in python?", None, "  HOW DO I REVERSE A LIST IN PYTHON?  ")
+
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and return it read back."""
@@ -101,6 +105,54 @@ def search_questions(
     return search.search(qv, index, k, url_prefix)
 
 
+def search_stored_index(
+    spark: SparkSession,
+    data_dir: str,
+    index_path: str | None = None,
+    k: int = 3,
+    url_prefix: str = search.DEFAULT_URL_PREFIX,
+) -> DataFrame:
+    """Search a title index that was stored earlier; the post tables are not read.
+
+    Without ``index_path`` the index is built and stored first.  A path
+    without an index is an error.
+    """
+    if index_path is None:
+        index_path = work_dir(spark, "title_index")
+        build_title_index_given_vectors(spark, data_dir, index_path)
+    inp = Inputs(spark, data_dir)
+    vectors = idx.query_vectors(inp.requests, inp.stop_words, _words(inp), inp.vector_dim)
+    return search.search(materialize(spark, vectors, "query_vectors"), spark.read.parquet(index_path), k, url_prefix)
+
+
+def answer_typed_questions(
+    spark: SparkSession,
+    data_dir: str,
+    questions: Sequence[str | None] = TYPED_QUESTIONS,
+    index_path: str | None = None,
+    url_prefix: str = search.DEFAULT_URL_PREFIX,
+) -> DataFrame:
+    """The three best posts for each typed question, numbered from 1; null asks the form's default."""
+    inp = Inputs(spark, data_dir)
+    typed = [(i, DEFAULT_QUESTION if text is None else text) for i, text in enumerate(questions, 1)]
+    asked = spark.createDataFrame(typed, "request_id long, question string")
+    index = spark.read.parquet(index_path) if index_path else materialize(spark, given_vector_index(inp), "title_index")
+    vectors = materialize(spark, idx.query_vectors(asked, inp.stop_words, _words(inp), inp.vector_dim), "query_vectors")
+    found = search.search(vectors, index, 3, url_prefix).join(asked, "request_id")
+    return found.select(
+        F.col("request_id").cast("int").alias("question_no"), "question", "rank", "id", "answer_id", "url", "title", "tags", "similarity_score"
+    )
+
+
+def search_result_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search request, how many of its results carry each tag, and their share."""
+    found = materialize(spark, search_questions(spark, data_dir).select("request_id", "tags"), "search_results")
+    held = found.groupBy("request_id").agg(F.count(F.lit(1)).alias("held"))
+    tagged = found.select("request_id", F.explode(tag_list(F.col("tags"))).alias("tag"))
+    counted = tagged.groupBy("request_id", "tag").agg(F.count(F.lit(1)).alias("results"))
+    return counted.join(held, "request_id").select("request_id", "tag", "results", (F.col("results") / F.col("held")).alias("share"))
+
+
 def approx_search(
     spark: SparkSession,
     data_dir: str,

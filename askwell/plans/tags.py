@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askwell.operators import sketches, tags
 from askwell.operators.index import answer_side
 from askwell.plans.inputs import Inputs
-from askwell.plans.posts import CURRENT_QUESTIONS_SQL
+from askwell.plans.posts import CURRENT_ANSWERS_SQL, CURRENT_QUESTIONS_SQL
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,13 @@ def approx_distinct_askers_per_tag(
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
+
+def top_answerers_by_tag(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per tag, the users whose answers collect the most votes."""
+    inp = Inputs(spark, data_dir)
+    return tags.top_answerers(inp.question_heads, inp.answer_heads, n)
+
+
 QUESTION_TAGS_SQL = f"""
 SELECT id, owner_user_id, creation_date,
        unnest(list_distinct(list_filter(coalesce(string_split(tags, '|'), []), lambda t: t <> ''))) AS tag
@@ -149,3 +156,13 @@ qt AS (SELECT month, unnest(list_distinct(list_filter(coalesce(string_split(tags
 SELECT qt.month, qt.tag, count(*) AS question_count, count(*) / any_value(pm.n) AS share
 FROM qt JOIN per_month pm USING (month) GROUP BY qt.month, qt.tag
 """
+
+TOP_ANSWERERS_SQL = f"""
+WITH t AS ({QUESTION_TAGS_SQL}),
+users AS (
+    SELECT tag, a.owner_user_id AS user_id, CAST(sum(coalesce(a.score, 0)) AS BIGINT) AS votes, count(*) AS answers
+    FROM ({CURRENT_ANSWERS_SQL}) a JOIN t ON t.id = a.parent_id WHERE a.owner_user_id IS NOT NULL GROUP BY ALL
+)
+SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY votes DESC, user_id) AS INTEGER) AS rank, user_id, votes, answers
+FROM users QUALIFY rank <= 10
+"""

@@ -67,11 +67,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
-    Uses ``spark.checkpoint.dir``; when it is unset, falls back to the
-    session's warehouse folder, which a cluster also places on shared storage.
+    Uses ``spark.checkpoint.dir``.  When it is unset, a local session uses its
+    warehouse folder; on a cluster that may be a folder of one machine, so
+    there the setting is required.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

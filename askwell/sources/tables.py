@@ -73,8 +73,3 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; too large to embed")
     return rows
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return df.limit(max_rows + 1).count() <= max_rows

@@ -11,13 +11,16 @@ answerers the number of non-null owners with a positive count.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from askwell.operators.tags import utc_date
 from askwell.sources.versioned import VersionedTable
 from askwell.streaming.feeds import read_feed, run_available
 
@@ -64,7 +67,7 @@ def answer_moves(answers: DataFrame) -> DataFrame:
         F.unix_micros("ingested_at").alias("arrived"),
         F.unix_micros("creation_date").alias("created"),
         F.col("owner_user_id").cast("string").alias("owner"),
-        F.unix_date(F.to_date("creation_date")).alias("day"),
+        F.unix_date(utc_date(F.col("creation_date"))).alias("day"),
     )
     return prepared.groupBy("id").applyInPandasWithState(
         _moves, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -121,3 +124,7 @@ def stream_daily_answer_counts(
     moves = answer_moves(read_feed(spark, feed_path, "answers", files_per_batch))
     run_available(moves.writeStream.foreachBatch(sink), checkpoint)
     return read_daily(spark, store_root)
+
+
+# State functions travel by value, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,9 +10,11 @@ batch, so a replayed batch after a restart is not counted twice.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -107,3 +109,7 @@ def stream_tag_counts(
     changes = tag_changes(read_feed(spark, feed_path, "questions", files_per_batch))
     run_available(changes.writeStream.foreachBatch(sink), checkpoint)
     return read_counts(spark, store_root)
+
+
+# State functions travel by value, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
