@@ -17,6 +17,7 @@ import json
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,9 @@ from tokenizers import Tokenizer
 from askwell.llm.texts import ROWS_AT_ONCE, text_batches
 
 SEQUENCES_PER_BATCH = 64
+# Byte-level vocabularies write a visible byte as its own character and the others, in order, from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
 MANIFEST = "part int, file string, n_tokens bigint"
 
 
@@ -41,7 +45,9 @@ class Encoder:
     Byte-level vocabularies split text before a space that a visible character
     follows, whatever stands around it.  Such words are encoded once and then
     looked up.  Texts with other white space after a space, and other kinds of
-    vocabulary, are encoded whole.
+    vocabulary, are encoded whole.  A word of letters is one unit for the
+    merges, so it goes straight to the model; full stops and commas behind it
+    are a unit of their own.
     """
 
     IRREGULAR = re.compile(r" (?:\s|\Z)")
@@ -62,10 +68,33 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, self.dtype).tobytes() for e in found]
+        return [self._packed(e.ids) for e in found]
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new words, each with the space before it."""
+        known, model, others = self.words, self.tokenizer.model, []
+        for word in new:
+            letters = word.rstrip(".,")
+            if not letters.isalpha():
+                others.append(word)
+                continue
+            ids = known.get(letters)
+            if ids is None:
+                unit = "\u0120" + letters if letters.isascii() else f" {letters}".encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                ids = known[letters] = self._packed([t.id for t in model.tokenize(unit)])
+            if letters != word:
+                signs = word[len(letters) :]
+                if signs not in self.signs:
+                    self.signs[signs] = self._whole([signs])[0]
+                known[word] = ids + self.signs[signs]
+        known.update(zip(others, self._whole([" " + w for w in others]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``."""
@@ -75,8 +104,7 @@ class Encoder:
             self.words.clear()
         split = [None if self.IRREGULAR.search(t) else t.split(" ") for t in texts]
         direct = iter(self._whole([t if s is None else s[0] for t, s in zip(texts, split, strict=True)]))
-        new = list(set().union(*(s[1:] for s in split if s)) - self.words.keys())
-        self.words.update(zip(new, self._whole([" " + w for w in new]), strict=True))
+        self._learn(set().union(*(s[1:] for s in split if s)) - self.words.keys())
         word = self.words.__getitem__
         return [first + b"".join(map(word, s[1:])) if s else first for first, s in zip(direct, split, strict=True)]
 
