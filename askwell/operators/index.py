@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from askwell.functions import markup, sentiment, text
 from askwell.operators.embedding import mean_vectors
-from askwell.operators.posts import normalize_scores
+from askwell.operators.posts import answers_question, normalize_scores
 
 INDEX_COLUMNS = ["id", "answer_id", "title", "tags", "sentiment", "score_norm", "features"]
 
@@ -38,16 +38,17 @@ def sentiment_column(body, lexicon) -> F.Column:
     )
 
 
-def answer_side(answers: DataFrame, lexicon) -> DataFrame:
-    """``answer_id, parent_id, score, sentiment`` per answer."""
+def answer_side(answers: DataFrame, lexicon, *others: str) -> DataFrame:
+    """``answer_id, parent_id, score, sentiment`` and the ``others`` columns per answer."""
     a = answers.select(
-        F.col("id").alias("answer_id"), "parent_id", "score", text.pieces(markup.tags_to_spaces(F.col("body"))).alias("_t")
+        F.col("id").alias("answer_id"), "parent_id", "score", *others, text.pieces(markup.tags_to_spaces(F.col("body"))).alias("_t")
     )
     a = a.withColumn("_e", sentiment.lookup(F.col("_t"), sentiment.lexicon_map(lexicon)))
     return a.select(
         "answer_id",
         "parent_id",
         "score",
+        *others,
         sentiment.mean_of_hits(sentiment.hit_values(F.col("_t"), F.col("_e"))).alias("sentiment"),
     )
 
@@ -62,10 +63,13 @@ def title_index(
 ) -> DataFrame:
     """Index rows for every pair of the given questions and answers.
 
-    Vote statistics are taken over the resulting pairs.
+    Vote statistics are taken over the resulting pairs' votes, which need
+    neither texts nor vectors.
     """
     pairs = index_pairs(questions, answers, stop_words, lexicon, words, dim)
-    return normalize_scores(pairs).select(*INDEX_COLUMNS)
+    asked = questions.select(F.col("id").alias("question_id"))
+    votes = asked.join(answers, answers_question(F.col("question_id"), F.col("parent_id"))).select("score")
+    return normalize_scores(pairs, votes).select(*INDEX_COLUMNS)
 
 
 def index_pairs(
@@ -78,19 +82,15 @@ def index_pairs(
 ) -> DataFrame:
     """Index rows before vote normalisation: the raw ``score`` instead of ``score_norm``.
 
-    Answers are first reduced to those whose parent is one of ``questions``
-    (a semi join), so HTML and sentiment work is spent only on answers that
-    enter the index; the join after it reuses the semi join's partitioning
-    by question id.
+    HTML and sentiment work follows the join, so it is spent only on answers
+    that enter the index.
     """
-    q = questions.select("id", "title", "tags")
     vectors = title_vectors(questions, stop_words, words, dim).select("id", "features")
-    wanted = answers.join(questions.select(F.col("id").alias("parent_id")), "parent_id", "left_semi")
-    a = answer_side(wanted, lexicon)
-    return (
-        q.join(a, q["id"] == a["parent_id"])
-        .join(vectors, "id")
-        .select("id", "answer_id", "title", "tags", "sentiment", "score", "features")
+    asked = questions.select("id", "title", "tags").join(vectors, "id").withColumnRenamed("id", "question_id")
+    replies = answers.select("id", "parent_id", "score", "body")
+    pairs = asked.join(replies, answers_question(F.col("question_id"), F.col("parent_id")))
+    return answer_side(pairs, lexicon, "title", "tags", "features").select(
+        F.col("parent_id").alias("id"), "answer_id", "title", "tags", "sentiment", "score", "features"
     )
 
 
@@ -106,7 +106,7 @@ def clean_corpus(questions: DataFrame, answers: DataFrame, stop_words, lexicon)
         answers.select(F.col("id").alias("answer_id"), markup.lead_text(F.col("body")).alias("processed_answer")),
         "answer_id",
     )
-    pairs = q.join(a, q["id"] == a["parent_id"])
+    pairs = q.join(a, answers_question(q["id"], a["parent_id"]))
     doc = F.concat_ws(" ", "_title", "processed_body", "processed_answer")
     return normalize_scores(pairs.withColumn("doc_tokens", text.tokens(doc, stop_words))).select(
         "id",

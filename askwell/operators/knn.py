@@ -219,9 +219,13 @@ def block_top_k(
         .agg(F.collect_list(_item_struct(tie_cols, item_vec, bonus_col)).alias("_i"))
         .select("ib", *_item_columns(tie_cols))
     )
-    # Send every query block to every item block: an equi-join on ib.
+    # Send every query block to every item block.  With fewer item blocks than
+    # shuffle partitions, copies of an item block take turns with its queries.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = min(nq_blocks, math.ceil(tasks / ni_blocks))
     q_sent = q_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ni_blocks - 1))))
-    work = q_sent.join(i_blocks, "ib")
+    i_sent = i_blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    work = q_sent.withColumn("copy", F.pmod("qb", F.lit(copies))).join(i_sent, ["ib", "copy"])
     return rank_partial(work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols)), spec, tie_cols)
 
 

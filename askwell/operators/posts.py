@@ -72,13 +72,21 @@ def current_answers(answers: DataFrame) -> DataFrame:
     return latest_by(answers, "id", answer_order(), last=WIDE_COLUMNS)
 
 
+def answers_question(question_id: F.Column, parent_id: F.Column) -> F.Column:
+    """Join condition of questions and their answers.
+
+    The hash in it makes Spark shuffle both sides for the join itself, which
+    is what lets adaptive execution split a popular question's partition
+    across tasks.
+    """
+    return (question_id == parent_id) & (F.xxhash64(question_id) == F.xxhash64(parent_id))
+
+
 def pair_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Inner join of questions to their answers: one row per (id, answer_id).
 
     Unanswered questions and unpaired answers drop out.  A popular question
-    fans out to many rows.  The hash in the join condition makes Spark shuffle
-    both sides for the join itself, which is what lets adaptive execution
-    split that skewed partition across tasks.
+    fans out to many rows.
     """
     q = questions.select("id", "title", "body", "tags")
     a = answers.select(
@@ -87,8 +95,7 @@ def pair_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
         F.col("body").alias("answers"),
         F.col("score"),
     )
-    same = (q["id"] == a["parent_id"]) & (F.xxhash64(q["id"]) == F.xxhash64(a["parent_id"]))
-    return q.join(a, same, "inner").select(*PAIR_COLUMNS)
+    return q.join(a, answers_question(q["id"], a["parent_id"]), "inner").select(*PAIR_COLUMNS)
 
 
 def filter_by_tag(df: DataFrame, tag: str = "python") -> DataFrame:

@@ -66,41 +66,3 @@ TABLES = {
     "stop_words": STOP_WORDS,
     "word_embeddings": WORD_EMBEDDINGS,
 }
-
-# The title index that search reads: one row per question-answer pair.
-TITLE_INDEX = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("answer_id", T.LongType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("tags", T.StringType()),
-        T.StructField("sentiment", T.DoubleType()),
-        T.StructField("score_norm", T.DoubleType()),
-        T.StructField("features", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-PAIRS = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("answer_id", T.LongType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("tags", T.StringType()),
-        T.StructField("answers", T.StringType()),
-        T.StructField("score", T.LongType()),
-    ]
-)
-
-SEARCH_RESULTS = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("answer_id", T.LongType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("tags", T.StringType()),
-        T.StructField("similarity_score", T.DoubleType()),
-    ]
-)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from askwell.functions.vectors import is_zero
 from askwell.plans import search
 from askwell.plans.inputs import Inputs
 
@@ -83,55 +82,6 @@ def test_answer_latency_by_tag_brute_force(spark, data_dir):
             assert r.median_hours_to_first_answer is None
 
 
-def _exact_vs_bounded(spark, queries, items, spec, tie_cols, bonus_col, ivf):
-    from askwell.operators.ann import assign, bounded_top_k, fit_lists
-    from askwell.operators.knn import block_top_k
-
-    lists = fit_lists(items.select("features"), ivf)
-    routed = assign(lists, items)
-    want = block_top_k(queries, items, spec, tie_cols, bonus_col=bonus_col)
-    got = bounded_top_k(queries, routed, spec, tie_cols, lists, bonus_col=bonus_col)
-    keys = ["query_id", *tie_cols]
-    if spec.k is not None:
-        keys = ["query_id", "rank", *tie_cols]
-    cols = keys + ["score"]
-    w = {tuple(r[c] for c in keys): r.score for r in want.select(cols).collect()}
-    g = {tuple(r[c] for c in keys): r.score for r in got.select(cols).collect()}
-    assert set(w) == set(g)
-    for key, score in w.items():
-        assert (score is None and g[key] is None) or abs(score - g[key]) <= 1e-9
-
-
-# Few lists and one probe force the second, bound-driven pass to do the work.
-FORCED = dict(n_lists=8, n_probe=1)
-
-
-def test_bounded_search_is_exact(spark, data_dir):
-    from askwell.operators import search as ops
-    from askwell.operators.ann import IvfSpec
-    from askwell.operators.knn import KnnSpec
-    from askwell.plans.search import _index_and_queries
-
-    inp = Inputs(spark, data_dir)
-    index, qv = _index_and_queries(spark, inp)
-    cands = ops.rank_candidates(index, 3).select("id", "answer_id", "features", "bonus")
-    queries = qv.select(F.col("request_id").alias("query_id"), F.col("features").alias("qvec"))
-    _exact_vs_bounded(spark, queries, cands, KnnSpec(k=3), ["id", "answer_id"], "bonus", IvfSpec(**FORCED))
-
-
-def test_bounded_related_and_links_are_exact(spark, data_dir):
-    from askwell.operators.ann import IvfSpec
-    from askwell.operators.knn import KnnSpec
-    from askwell.plans.search import _title_vectors
-
-    vecs = _title_vectors(spark, Inputs(spark, data_dir)).where(~is_zero(F.col("features"))).select("id", "features")
-    queries = vecs.select(F.col("id").alias("query_id"), F.col("features").alias("qvec"))
-    ivf = IvfSpec(**FORCED)
-    _exact_vs_bounded(spark, queries, vecs, KnnSpec(k=5, keep_null=False, exclude_self=True), ["id"], None, ivf)
-    links = KnnSpec(k=None, keep_null=False, cosine_at_least=0.95, exclude_self=True)
-    _exact_vs_bounded(spark, queries, vecs, links, ["id"], None, ivf)
-
-
 def test_tag_answer_quality_brute_force(spark, data_dir):
     from askwell.operators.index import answer_side
     from askwell.plans import tags

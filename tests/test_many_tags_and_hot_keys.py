@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from askwell.functions import text
-from askwell.operators import posts, quality, tags
+from askwell.operators import index, knn, posts, quality, tags
 from askwell.operators.components import connected_components
 from askwell.plans import model, search
+from askwell.plans.inputs import Inputs
 from askwell.session import work_dir
 from askwell.streaming import activity
 
@@ -56,6 +58,28 @@ def test_both_sides_of_pairing_are_shuffled(spark, sf_small):
     assert plan.count("xxhash64(id") >= 1 and plan.index("Exchange hashpartitioning") < plan.index("Window")
 
 
+def test_both_sides_of_the_index_join_are_shuffled(spark, sf_small):
+    inp = Inputs(spark, sf_small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = index.index_pairs(inp.current_questions, inp.current_answers, [], [], inp.word_embeddings, inp.vector_dim)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for key in ("question_id", "parent_id"):
+        assert re.search(rf"Exchange hashpartitioning\({key}#\d+L?, xxhash64\({key}#", plan)
+
+
+def test_few_item_blocks_are_searched_by_many_tasks(spark):
+    vector = F.array(F.sin("id"), F.cos("id"))
+    items = spark.range(40).select("id", vector.alias("features"))
+    queries = spark.range(100, 400).select(F.col("id").alias("query_id"), vector.alias("qvec"))
+    one, many = (
+        knn.block_top_k(queries, items, knn.KnnSpec(k=3, query_block_rows=n), ["id"]).select("query_id", "id", "rank").collect()
+        for n in (1000, 10)
+    )
+    assert len(one) == 900 and sorted(one) == sorted(many)
+
 def test_chained_contractions(spark):
     row = spark.range(1).select(text.tokens(F.lit("She shouldn't've, it's"), []).alias("t")).first()
     assert row.t == ["she", "should", "nt", "ve", "it", "s"]
