@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askwell.session import ensure_checkpoint_dir
+from askwell.session import ensure_checkpoint_dir, work_dir
 
 MARGINALS = ("source", "lang", "topic")
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -89,6 +89,10 @@ def sampling_probabilities(docs: DataFrame, temper: dict[str, float] | None = No
     factor = F.col("weight") / F.col("tokens")
     largest = fitted.agg(F.max(factor)).first()[0] or 1.0
     rates = fitted.select(*MARGINALS, F.least(factor / F.lit(largest), F.lit(1.0)).alias("probability"))
+    # Spark knows a stored table's size: it broadcasts a small one, and the texts are not shuffled.
+    path = work_dir(docs.sparkSession, "mixture")
+    rates.write.parquet(path)
+    rates = docs.sparkSession.read.schema(rates.schema).parquet(path)
     return described.join(rates, list(MARGINALS), "left").withColumn(
         "probability", F.when(F.col("tokens") > 0, F.col("probability")).otherwise(1.0)
     )

@@ -88,6 +88,12 @@ def test_mixture_meets_all_targets(spark, prose):
             assert mixed[k] / sum(mixed.values()) == pytest.approx(w / sum(wanted.values()), rel=1e-3)
 
 
+def test_mixture_does_not_shuffle_texts(spark, prose):
+    docs = spark.createDataFrame([(i, prose(i, 60), "en", "ab"[i % 2]) for i in range(20)], "doc_id int, text string, lang string, source string")
+    plan = mixture.mix(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_block_search_finds_all_entries_above_threshold(prose):
     items = [(i, prose(i, 40 + i % 9)) for i in range(120)]
     index = decontaminate.Index(items)
