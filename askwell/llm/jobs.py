@@ -62,10 +62,12 @@ def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weigh_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's sampling probability in the target mixture, and whether it is drawn."""
+    """Every document's expected copies in the target mixture, and how often it is drawn."""
     weighed = mixture.sampling_probabilities(table(spark, data_dir, "documents"))
-    drawn = mixture.sampled(F.col("doc.doc_id"), F.col("probability")).alias("sampled")
-    return weighed.select("doc.doc_id", "source", "lang", "topic", "tokens", "probability", drawn)
+    times = mixture.times_drawn(F.col("doc.doc_id"), F.col("copies"))
+    return weighed.select(
+        "doc.doc_id", "source", "lang", "topic", "tokens", "probability", (times > 0).alias("sampled"), "copies", times.alias("times_drawn")
+    )
 
 
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:

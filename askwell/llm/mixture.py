@@ -3,9 +3,10 @@
 The corpus is summed into cells, one for each combination of source, language
 and topic.  The cells' token weights are raked: scaled to the target share of
 every source, then of every language, then of every topic, and again, until
-all three hold at once.  A cell's weight over its tokens gives the
-probability with which its documents are sampled; the largest is 1, so the
-expected mixture meets the targets exactly.
+all three hold at once.  A cell's weight over its tokens tells how often its
+documents occur in the mixture.  The mixture is as large as the corpus:
+documents of common cells occur about once and those of rare cells repeat, so
+a rare source costs the others next to nothing.
 """
 
 from __future__ import annotations
@@ -75,11 +76,12 @@ def rake(cells: DataFrame, tolerance: float = 1e-4, max_sweeps: int = 50) -> Dat
 
 
 def sampling_probabilities(docs: DataFrame, temper: dict[str, float] | None = None, text_col: str = "text") -> DataFrame:
-    """``describe(docs)`` with the ``probability`` of sampling each document.
+    """``describe(docs)`` with the ``copies`` of each document expected in a mixture as large as the corpus.
 
-    By default the shares of sources and languages are evened out a little
-    and topics keep theirs.  Documents without words carry no weight and get
-    the probability 1.
+    ``probability`` is the same on a scale on which the largest is 1, for
+    drawing a smaller mixture in which nothing repeats.  By default the shares
+    of sources and languages are evened out a little and topics keep theirs.
+    Documents without words carry no weight and get 1 for both.
     """
     described = describe(docs, text_col)
     cells = described.where("tokens > 0").groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens"))
@@ -87,23 +89,26 @@ def sampling_probabilities(docs: DataFrame, temper: dict[str, float] | None = No
     cells = cells.checkpoint()
     fitted = rake(tempered_targets(cells, temper or {"source": 0.7, "lang": 0.8}))
     factor = F.col("weight") / F.col("tokens")
-    largest = fitted.agg(F.max(factor)).first()[0] or 1.0
-    rates = fitted.select(*MARGINALS, F.least(factor / F.lit(largest), F.lit(1.0)).alias("probability"))
+    largest, scale = fitted.agg(F.max(factor), F.sum("tokens") / F.sum("weight")).first()
+    probability = F.least(factor / F.lit(largest or 1.0), F.lit(1.0))
+    rates = fitted.select(*MARGINALS, probability.alias("probability"), (factor * F.lit(scale or 1.0)).alias("copies"))
     # Spark knows a stored table's size: it broadcasts a small one, and the texts are not shuffled.
     path = work_dir(docs.sparkSession, "mixture")
     rates.write.parquet(path)
     rates = docs.sparkSession.read.schema(rates.schema).parquet(path)
-    return described.join(rates, list(MARGINALS), "left").withColumn(
-        "probability", F.when(F.col("tokens") > 0, F.col("probability")).otherwise(1.0)
+    return described.join(rates, list(MARGINALS), "left").withColumns(
+        {c: F.when(F.col("tokens") > 0, F.col(c)).otherwise(1.0) for c in ("probability", "copies")}
     )
 
 
-def sampled(id_column: Column, probability: Column, seed: int = 17) -> Column:
-    """Whether a document is in the sample: its id's hash, as a number in [0, 1), lies below the probability."""
-    return F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(1 << 40)) / F.lit(float(1 << 40)) < probability
+def times_drawn(id_column: Column, copies: Column, seed: int = 17) -> Column:
+    """How often a document is in the mixture: ``copies``, rounded up where its id's hash, in [0, 1), lies below the fraction."""
+    drawn = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return (F.floor(copies) + (drawn < copies - F.floor(copies)).cast("int")).cast("int")
 
 
 def mix(docs: DataFrame, temper: dict[str, float] | None = None, seed: int = 17, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The sampled rows of ``docs`` with their own columns.  The same ids are drawn in every run."""
-    drawn = sampling_probabilities(docs, temper, text_col).where(sampled(F.col(f"doc.{id_col}"), F.col("probability"), seed))
+    """The rows of ``docs`` with their own columns, each as often as it is drawn.  The draw is the same in every run."""
+    times = times_drawn(F.col(f"doc.{id_col}"), F.col("copies"), seed)
+    drawn = sampling_probabilities(docs, temper, text_col).select("doc", F.explode(F.array_repeat(F.lit(0), times)))
     return drawn.select("doc.*")

@@ -30,7 +30,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target shares."""
+    """Draw documents, rare kinds repeatedly, so that sources, languages and topics meet their target shares."""
     return mixture.mix(docs)
 
 

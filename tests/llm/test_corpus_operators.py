@@ -88,6 +88,20 @@ def test_mixture_meets_all_targets(spark, prose):
             assert mixed[k] / sum(mixed.values()) == pytest.approx(w / sum(wanted.values()), rel=1e-3)
 
 
+def test_a_rare_source_hardly_changes_the_mixture(spark, prose):
+    rows = [(i, prose(i, 50 + 37 * i % 400), "en" if i % 3 else "de", "ab"[i % 2]) for i in range(400)]
+    schema = "doc_id int, text string, lang string, source string"
+    before = Counter(r.doc_id for r in mixture.mix(spark.createDataFrame(rows, schema)).collect())
+    rare = spark.createDataFrame([*rows, (400, prose(400, 60), "en", "new")], schema)
+    after = Counter(r.doc_id for r in mixture.mix(rare).collect())
+    assert len(before) > 370 and len(before.keys() - after.keys()) < 10
+    # The new source's document repeats, as often as its target share asks for.
+    found = mixture.sampling_probabilities(rare).collect()
+    assert sum(r.tokens * r.copies for r in found) == pytest.approx(sum(r.tokens for r in found))
+    copies = next(r.copies for r in found if r.source == "new")
+    assert copies > 2 and after[400] in (math.floor(copies), math.ceil(copies))
+
+
 def test_mixture_does_not_shuffle_texts(spark, prose):
     docs = spark.createDataFrame([(i, prose(i, 60), "en", "ab"[i % 2]) for i in range(20)], "doc_id int, text string, lang string, source string")
     plan = mixture.mix(docs)._jdf.queryExecution().executedPlan().toString()
