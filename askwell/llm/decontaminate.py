@@ -5,8 +5,11 @@ score that its item gets for its own text, so 1 means the whole item and one
 threshold serves all items.  Documents are cut into overlapping passages, and
 every passage is a query: block-max WAND retrieves each item whose score
 reaches the threshold and skips items and blocks that cannot.  What it finds
-is then verified by the overlap of word windows, for the item's question and
-for its answer.
+is then verified word by word: the item's question and its answer must each
+occur near there with few words changed, added or left out.
+
+On request, a long enough question counts without its answer.  Such items are
+searched by their question alone.
 
 Most documents hold no test item, and a bound over the whole document shows
 it: an item's rare words found in it, plus all its common words, stay below
@@ -33,6 +36,7 @@ RARE = 8  # words in at most so many items count one by one in a document's boun
 SPAN = 64  # words of an item indexed as one entry
 ITEMS_AT_ONCE = 20_000
 BYTES_AT_ONCE = 32_000_000
+QUESTION = 8  # words from which a question tells its item without the answer; shorter ones occur anywhere
 NOT_LETTERS = re.compile(r"\W+")
 
 
@@ -54,19 +58,36 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return whole[: len(whole) // 2], whole[len(whole) // 2 :]
 
 
-def _windows(words: list[str], n: int = 3) -> set[tuple[str, ...]]:
-    n = min(n, len(words))
-    return set(zip(*(words[i:] for i in range(n)))) if n else set()
+def least_edits(part: list[str], words: list[str]) -> int:
+    """Fewest words to change, add or leave out to turn ``part`` into some stretch of ``words``.
+
+    Myers' bit-vector algorithm: a column of the edit table is two integers.
+    """
+    places: dict[str, int] = {}
+    for i, w in enumerate(part):
+        places[w] = places.get(w, 0) | 1 << i
+    full, last = (1 << len(part)) - 1, 1 << len(part) >> 1
+    up, down, edits = full, 0, len(part)
+    least = edits
+    for w in words:
+        same = places.get(w, 0)
+        diagonal = (((same & up) + up) ^ up) | same | down
+        more, less = down | (full & ~(diagonal | up)), up & diagonal
+        edits += bool(more & last) - bool(less & last)
+        least = min(least, edits)
+        more, less = more << 1 & full, less << 1 & full
+        up, down = less | (full & ~(diagonal | more)), more & diagonal
+    return least
 
 
 class Index:
     """BM25 postings of test items with the largest contribution of every block."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str]], question_only: bool = False):
         self.items = [(i, *question_and_answer(t)) for i, t in items]
         self.entries = []  # (item, words); long items have several
         for k, (_, question, answer) in enumerate(self.items):
-            whole = question + answer
+            whole = question if question_only and len(question) >= QUESTION else question + answer
             self.entries += [(k, whole[at : at + SPAN]) for at in range(0, max(1, len(whole) - SPAN // 2), SPAN)]
         counts = [Counter(words) for _, words in self.entries]
         found = Counter(w for c in counts for w in c)
@@ -161,10 +182,24 @@ class TermIds(dict):
         return value
 
 
-def finder(index: Index, threshold: float, overlap: float) -> Callable[[bytes], list[tuple[int, float, float, float]]]:
-    """A function from a text to its test items: number, score, question overlap, answer overlap."""
+def finder(
+    index: Index, threshold: float, overlap: float, question_only: bool = False
+) -> Callable[[bytes], list[tuple[int, float, float, float]]]:
+    """A function from a text to its test items: number, score, question overlap, answer overlap.
+
+    An overlap is the share of words that need no edit.  One edit is allowed
+    in a part of any length, if the item as a whole has the overlap.
+    """
     known = TermIds(index.terms)
 
+    def verified(question: list[str], answer: list[str], near: list[str]) -> tuple[bool, float, float]:
+        parts = [(least_edits(p, near), len(p)) for p in (question, answer)]
+        allowed = lambda n: (1 - overlap) * n + 1e-9
+        holds = sum(e for e, _ in parts) <= allowed(len(question) + len(answer)) and all(e <= max(1, allowed(n)) for e, n in parts)
+        if question_only and len(question) >= QUESTION:
+            holds = holds or parts[0][0] <= allowed(len(question))
+        return holds, *(1 - e / n if n else 1.0 for e, n in parts)
+
     def find(raw: bytes) -> list[tuple[int, float, float, float]]:
         words = raw.split()
         ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
@@ -172,59 +207,63 @@ def finder(index: Index, threshold: float, overlap: float) -> Callable[[bytes],
             return []
         words = [normalised(w) for w, i in zip(words, ids, strict=True) if i >= 0]
         ids = ids[ids >= 0]
-        best: dict[int, float] = {}
+        hits: dict[int, list[tuple[int, float]]] = {}
         for at in range(0, max(1, len(ids) - SPAN), SPAN):  # every stretch of SPAN words lies whole in a passage
             passage = np.unique(ids[at : at + 2 * SPAN])
             if index.reachable(passage[passage > 0], threshold):
                 for entry, score in index.search(set(passage.tolist()), threshold):
-                    item = index.entries[entry][0]
-                    best[item] = max(score, best.get(item, 0.0))
-        if not best:
-            return []
-        held, found = _windows(words) | _windows(words, 2) | _windows(words, 1), []
-        for item, score in sorted(best.items()):
-            parts = [_windows(p) for p in index.items[item][1:]]
-            shares = [sum(w in held for w in p) / len(p) if p else 1.0 for p in parts]
-            if min(shares) >= overlap:
-                found.append((item, score, *shares))
+                    hits.setdefault(index.entries[entry][0], []).append((at, score))
+        found = []
+        for item, places in sorted(hits.items()):
+            _, question, answer = index.items[item]
+            # The rest of the item may lie before or after the passage, with words added.
+            around = 2 * (len(question) + len(answer))
+            checked = [verified(question, answer, words[max(0, at - around) : at + 2 * SPAN + around]) for at in sorted({at for at, _ in places})]
+            holds, *shares = max(checked, key=lambda c: (c[0], c[1] + c[2]))
+            if holds:
+                found.append((item, max(score for _, score in places), *shares))
         return found
 
     return find
 
 
-def _indexes(items: DataFrame) -> list[Index]:
+def _indexes(items: DataFrame, question_only: bool) -> list[Index]:
     """Indexes over parts of the items, each bounded in rows and bytes, which together hold them all."""
     texts = items.where(F.length(F.trim(F.col("text"))) > 0).select("item_id", "text").distinct()
     rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     parts = max(1, -(-rows // ITEMS_AT_ONCE), -(-size // BYTES_AT_ONCE))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    return [Index(sorted(((r.item_id, r.text) for r in texts.where(part == k).collect()), key=repr)) for k in range(parts)]
+    return [Index(sorted(((r.item_id, r.text) for r in texts.where(part == k).collect()), key=repr), question_only) for k in range(parts)]
 
 
 def find_test_items(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.7, id_col: str = "doc_id"
+    docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.7, id_col: str = "doc_id", question_only: bool = False
 ) -> DataFrame:
     """A row per document and test item found in it, with score and overlaps.
 
     ``items`` has ``item_id`` and ``text``; empty items are ignored and equal
     rows count once.  Documents without a test item give no row.  A large set
-    of items is searched in bounded parts, each against all documents.
+    of items is searched in bounded parts, each against all documents.  With
+    ``question_only``, questions found without their answer give rows too; the
+    answer's overlap tells them apart.
     """
     id_type = items.schema["item_id"].dataType.simpleString()
     fields = f"found array<struct<item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double>>"
 
     def one(index: Index) -> DataFrame:
         def make():
-            find = finder(index, threshold, overlap)
+            find = finder(index, threshold, overlap, question_only)
             return lambda raw: ([{"item_id": index.items[i][0], "score": s, "question_overlap": q, "answer_overlap": a} for i, s, q, a in find(raw)],)
 
         return map_texts(docs, make, fields, id_col).select(id_col, F.inline("found"))
 
-    return reduce(DataFrame.unionByName, map(one, _indexes(items)))
+    return reduce(DataFrame.unionByName, map(one, _indexes(items, question_only)))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` whose text holds no test item."""
-    for index in _indexes(items):
-        docs = keep_texts(docs, lambda index=index: lambda raw, find=finder(index, threshold, overlap): not find(raw))
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.7, question_only: bool = False
+) -> DataFrame:
+    """The rows of ``docs`` whose text holds no test item; with ``question_only``, no item's question either."""
+    for index in _indexes(items, question_only):
+        docs = keep_texts(docs, lambda index=index: lambda raw, find=finder(index, threshold, overlap, question_only): not find(raw))
     return docs

@@ -57,8 +57,8 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that hold a benchmark item, one row per document and item."""
-    return decontaminate.find_test_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    """Documents that hold a benchmark item or its question, one row per document and item."""
+    return decontaminate.find_test_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), question_only=True)
 
 
 def weigh_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

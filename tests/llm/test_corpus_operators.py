@@ -133,3 +133,23 @@ def test_test_items_are_found_inside_documents(spark, prose):
     items = spark.createDataFrame([*items, items[7], (99, None)], "item_id int, text string")
     assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_test_items(docs, items).collect()) == [(1, 7), (4, 2)]
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [2, 3, 5]
+
+
+def test_items_with_any_one_word_changed_are_found(prose):
+    items = [(i, f"{prose(i, 25)}. {prose(i + 50, 8)}.") for i in range(20)]
+    find = decontaminate.finder(decontaminate.Index(items), 0.6, 0.7)
+    for i, text in items[:5]:
+        words = text.split()
+        for at in range(len(words)):
+            end = "." if words[at].endswith(".") else ""
+            changed = " ".join([*words[:at], f"other{end}", *words[at + 1 :]])
+            assert i in [k for k, *_ in find(f"{prose(200, 150)} {changed} {prose(201, 150)}".encode())]
+
+
+def test_questions_without_their_answer_are_found_on_request(spark, prose):
+    items = spark.createDataFrame([(i, f"{prose(i, 20)}. {prose(i + 50, 30)}.") for i in range(20)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, f"{prose(200, 90)} {prose(3, 20)} {prose(201, 90)}"), (2, prose(202, 300))], "doc_id int, text string")
+    assert decontaminate.find_test_items(docs, items).collect() == []
+    found = decontaminate.find_test_items(docs, items, question_only=True).collect()
+    assert [(r.doc_id, r.item_id, r.question_overlap) for r in found] == [(1, 3, 1.0)] and found[0].answer_overlap < 0.7
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items, question_only=True).collect()] == [2]
