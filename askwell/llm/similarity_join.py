@@ -16,7 +16,8 @@ classes, in four steps:
 4. The others, and all texts of small clusters, find their partners by a
    T-occurrence search over inverted lists: short lists are merged by a heap,
    long ones are only probed for the candidates found (DivideSkip).  A large
-   cluster is cut into blocks that are searched in parallel.
+   cluster is cut into blocks, and each pair of blocks is searched once, by
+   itself.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ PERCENT = 80  # least similarity
 BITS = 48  # of a shingle's hash
 SHINGLES_PER_BLOCK = 1_000_000
 DOCS_PER_BLOCK = 65_000
-LARGE = 256  # texts in a cluster that is searched at once
+LARGE = 256  # texts in a cluster that is searched at once, and in a block of a larger one
 CENTRES = 16  # partners of the central text that large clusters are compared with
 
 
@@ -157,9 +158,10 @@ def shared_sets(docs: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(found).parquet(path)
 
 
-def search(sets: list[list[int]], sizes: list[int], asking: list[bool]) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar sets of which one is asking, by T-occurrence search with DivideSkip.
+def search(sets: list[list[int]], sizes: list[int], sides: list[int]) -> Iterator[tuple[int, int]]:
+    """Links that connect all similar sets of opposite sides, by T-occurrence search with DivideSkip.
 
+    Sides are 1 and -1; sets of side 0 are compared with each other.
     ``sizes`` counts whole sets; ``sets`` may leave out what no other holds.
     Sets already connected are not compared again.
     """
@@ -171,10 +173,9 @@ def search(sets: list[list[int]], sizes: list[int], asking: list[bool]) -> Itera
             root[i] = i = root[root[i]]
         return i
 
-    every: dict[int, list[int]] = {}
-    asked: dict[int, list[int]] = {}
+    held: dict[int, dict[int, list[int]]] = {-1: {}, 0: {}, 1: {}}
     for q, at in enumerate(order):
-        lists = every if asking[at] else asked
+        lists = held[-sides[at]]
         own = sorted((lists[k] for k in sets[at] if k in lists), key=len, reverse=True)
         least = needed(sizes[at])
         if len(own) >= least:
@@ -188,9 +189,8 @@ def search(sets: list[list[int]], sizes: list[int], asking: list[bool]) -> Itera
                     if similar(sizes[at], sizes[order[r]], shared):
                         root[find(r)] = find(q)
                         yield at, order[r]
-        for lists in (every, asked) if asking[at] else (every,):
-            for k in sets[at]:
-                lists.setdefault(k, []).append(q)
+        for k in sets[at]:
+            held[sides[at]].setdefault(k, []).append(q)
 
 
 def clusters(sets: DataFrame) -> DataFrame:
@@ -208,6 +208,26 @@ def _near(members: DataFrame, centres: DataFrame) -> DataFrame:
     return members.join(named, "cluster").where(alike).select("cluster", "id", "centre")
 
 
+def block_pairs(members: DataFrame, known: DataFrame) -> DataFrame:
+    """``cluster, low, high, side, id, n, keys``: the texts of each pair of blocks to compare.
+
+    Texts linked to a centre (``known``) and the others lie in separate blocks
+    of about ``LARGE`` texts.  The others meet every block of their cluster
+    once, their own included; known texts do not meet each other.
+    """
+    counts = known.groupBy("cluster").agg(F.count_distinct("id").alias("linked"))
+    linked = F.coalesce("linked", F.lit(0))
+    open_blocks, known_blocks = (F.ceil(n / LARGE).cast("int") for n in (F.col("held") - linked, linked))
+    place = lambda blocks: F.pmod(F.xxhash64("id"), F.greatest(blocks, F.lit(1))).cast("int")
+    is_open = F.col("centre").isNull()
+    own = F.when(is_open, place(open_blocks)).otherwise(open_blocks + place(known_blocks))
+    met = F.when(is_open, open_blocks + known_blocks).otherwise(open_blocks)
+    joined = members.join(known, ["cluster", "id"], "left").join(F.broadcast(counts), "cluster", "left")
+    dealt = joined.select("cluster", "id", "n", "keys", own.alias("own"), F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))).alias("other"))
+    side = F.signum(F.col("other") - F.col("own")).cast("int")
+    return dealt.select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), side.alias("side"), "id", "n", "keys")
+
+
 def links(sets: DataFrame, path: str) -> DataFrame:
     """``src, dst``: links that connect every class of similar sets."""
     spark = sets.sparkSession
@@ -228,22 +248,15 @@ def links(sets: DataFrame, path: str) -> DataFrame:
     second.write.parquet(f"{path}/second")
     known = first.unionByName(spark.read.schema(second.schema).parquet(f"{path}/second"))
 
-    # The others ask every block of their cluster; all texts of a small cluster ask its only block.
-    blocks = F.ceil(F.col("held") / LARGE).cast("int")
-    own = F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    asking = F.col("centre").isNull()
-    dealt = members.join(known, ["cluster", "id"], "left").select(
-        "cluster", "id", "n", "keys", asking.alias("asking"), F.explode(F.when(asking, F.sequence(F.lit(0), blocks - 1)).otherwise(own)).alias("block")
-    )
     fields = f"src {sets.schema['id'].dataType.simpleString()}, dst {sets.schema['id'].dataType.simpleString()}"
     arrow = to_arrow_schema(StructType.fromDDL(fields))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["id"].to_pylist()
-        pairs = search(*(table[c].to_pylist() for c in ("keys", "n", "asking")))
+        pairs = search(*(table[c].to_pylist() for c in ("keys", "n", "side")))
         return pa.Table.from_pylist([{"src": ids[a], "dst": ids[b]} for a, b in pairs], arrow)
 
-    searched = dealt.groupBy("cluster", "block").applyInArrow(compare, fields)
+    searched = block_pairs(members, known).groupBy("cluster", "low", "high").applyInArrow(compare, fields)
     return searched.unionByName(known.select(F.col("id").alias("src"), F.col("centre").alias("dst")))
 
 

@@ -40,6 +40,20 @@ def test_similar_classes_equal_brute_force(spark, prose, monkeypatch, large):
     assert len(set(root)) < len(root) - 20
 
 
+def test_large_clusters_meet_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "LARGE", 20)
+    members = spark.createDataFrame([(1, i, 9, [i], 300) for i in range(300)], "cluster int, id int, n int, keys array<bigint>, held bigint")
+    known = spark.createDataFrame([(1, i, 0) for i in range(100)], "cluster int, id int, centre int")
+    groups, met = defaultdict(list), Counter()
+    for r in similarity_join.block_pairs(members, known).collect():
+        groups[r.low, r.high].append((r.id, r.side))
+    for rows in groups.values():
+        assert len(rows) < 100
+        met.update((a, b) for a, x in rows for b, y in rows if a < b and x == -y)
+    # Every pair meets once, unless both texts are linked to a centre already.
+    assert met == Counter((a, b) for b in range(100, 300) for a in range(b))
+
+
 def test_language_model(spark, prose):
     texts = {i: prose(i, 50 + i) for i in range(80)} | {80: None, 81: "Unseen WORDS w1"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
