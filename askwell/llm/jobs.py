@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askwell.llm import decontaminate, language_model, mixture, personal_data, quality_model, quality_rules, secret_scan, shards, similarity_join, token_files
+from askwell.llm import (
+    decontaminate, language_id, language_model, lexical_search, mixture, personal_data, phrases, quality_model, quality_rules, secret_scan, shards,
+    similarity_join, token_files,
+)
 from askwell.llm.texts import id_remainder
 from askwell.session import work_dir
 
@@ -80,3 +83,20 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of shingles and its class of near duplicates."""
     return similarity_join.similar_classes(table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def search_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, from all documents."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every text, learned from the documents outside the held-out quarter."""
+    docs, held_out = table(spark, data_dir, "documents"), id_remainder("doc_id", 4) == 2
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
