@@ -9,6 +9,9 @@ computes the block's scores with a single matrix product and keeps only each
 query's best ``k``.  The final ranking sees at most ``k`` rows per query per
 item block.  This is the layout MLlib's ALS uses for recommend-for-all.
 
+With many item blocks, similar vectors share a block, and a bound on the
+scores between two blocks tells which pairs need not meet.
+
 Score of a (query, item) pair::
 
     cos(q, item) + bonus(item)     NULL when dot(q, item) == 0
@@ -31,6 +34,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from askwell.functions.vectors import cosine, is_zero
+from askwell.session import ensure_checkpoint_dir
+
 
 @dataclass(frozen=True)
 class KnnSpec:
@@ -50,6 +56,13 @@ class KnnSpec:
     query_block_rows: int = 1024
 
 
+# From so many item blocks on, bounds decide which blocks a query block meets.
+BLOCKS_TO_BOUND = 8
+# Leaders around which items are grouped, per item block.
+LEADERS_PER_BLOCK = 2
+# Rounding room in a bound on cosines.
+BOUND_SLACK = 1e-6
+
 # Sort key of a NULL score: below every real score (|score| stays small).
 NULL_RANK_KEY = -1e300
 
@@ -197,9 +210,23 @@ def block_top_k(
     ``tie_cols`` are long columns identifying an item, in tie-break order;
     ``bonus_col`` is an optional double added to the cosine.
     """
-    nq_blocks = _block_count(queries, spec.query_block_rows)
     ni_blocks = _block_count(items, spec.item_block_rows)
+    ranked_or_cut = spec.k is not None or spec.cosine_at_least is not None
+    if ranked_or_cut and ni_blocks >= BLOCKS_TO_BOUND:
+        near = _near_blocks(
+            queries.select(F.col(query_key).alias("query_id"), F.col(query_vec).alias("vec")),
+            items.select(*tie_cols, F.col(item_vec).alias("vec"), (F.col(bonus_col) if bonus_col else F.lit(0.0)).alias("bonus")),
+            spec, tie_cols, ni_blocks,
+        )
+        return rank_partial(near, spec, tie_cols)
+    return rank_partial(_all_blocks(queries, items, spec, tie_cols, query_key, query_vec, item_vec, bonus_col, ni_blocks), spec, tie_cols)
 
+
+def _all_blocks(
+    queries: DataFrame, items: DataFrame, spec: KnnSpec, tie_cols: list[str], query_key: str, query_vec: str, item_vec: str, bonus_col: str | None, ni_blocks: int
+) -> DataFrame:
+    """Scores from every query block with every item block; each keeps its own best."""
+    nq_blocks = _block_count(queries, spec.query_block_rows)
     q_blocks = (
         queries.select(
             F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv")
@@ -226,7 +253,104 @@ def block_top_k(
     q_sent = q_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ni_blocks - 1))))
     i_sent = i_blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     work = q_sent.withColumn("copy", F.pmod("qb", F.lit(copies))).join(i_sent, ["ib", "copy"])
-    return rank_partial(work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols)), spec, tie_cols)
+    return work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols))
+
+
+def _around_leaders(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``rows`` with ``leader``, the nearest one, and ``near``, the cosine to it; both NULL for zero vectors."""
+    keyed = rows.withColumn("_hash", F.xxhash64("vec"))
+    distinct = keyed.where(~is_zero(F.col("vec"))).select("_hash", "vec").dropDuplicates(["_hash"])
+    spec = KnnSpec(k=1, keep_null=False)
+    found = _all_blocks(distinct, leaders, spec, ["leader"], "_hash", "vec", "centre", None, _block_count(leaders, spec.item_block_rows))
+    nearest = rank_partial(found, spec, ["leader"]).select(F.col("query_id").alias("_hash"), "leader").join(leaders, "leader")
+    return keyed.join(nearest, "_hash", "left").withColumn("near", F.coalesce(cosine(F.col("vec"), F.col("centre")), F.lit(0.0))).drop("_hash", "centre")
+
+
+def _leader_blocks(rows: DataFrame, key: list[str], per_block: int) -> DataFrame:
+    """``rows`` with ``block``: at most about ``per_block`` rows of one leader, told apart by the hash of ``key``."""
+    sizes = rows.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / per_block).alias("_subs"))
+    return rows.join(sizes, "leader").withColumn("block", F.xxhash64("leader", F.pmod(F.xxhash64(*key), F.col("_subs")))).drop("_subs")
+
+
+def block_bounds(query_blocks: DataFrame, item_blocks: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``qb, ib, cosine_bound, bound``: no pair of the two blocks has a higher cosine or score.
+
+    An angle between two vectors is at least that between their leaders, less
+    the angles to these leaders.
+    """
+    n = _block_count(leaders, KnnSpec.item_block_rows)
+    between = _all_blocks(leaders, leaders, KnnSpec(k=None), ["leader"], "leader", "centre", "centre", None, n)
+    # Dot products of 0 have no cosine; such leaders stand at a right angle.
+    between = between.select(F.col("query_id").alias("q_leader"), "leader", F.nanvl("cosine", F.lit(0.0)).alias("cosine"))
+    angle = lambda c: F.acos(F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))
+    pairs = query_blocks.select("qb", F.col("leader").alias("q_leader"), F.col("near").alias("q_near")).join(between, "q_leader")
+    pairs = pairs.join(item_blocks.select("ib", "leader", "near", "bonus"), "leader")
+    gap = angle(F.col("cosine")) - angle(F.col("q_near")) - angle(F.col("near"))
+    best = F.cos(F.greatest(gap, F.lit(0.0))) + BOUND_SLACK
+    return pairs.select("qb", "ib", "cosine", best.alias("cosine_bound"), (best + F.col("bonus")).alias("bound"))
+
+
+def worthwhile(bounds: DataFrame, spec: KnnSpec) -> DataFrame:
+    """Pairs of blocks that can hold a cosine within the limits of ``spec``."""
+    limits = [c for c in (spec.min_cosine, spec.cosine_at_least) if c is not None]
+    return bounds.where(F.col("cosine_bound") >= max(limits)) if limits else bounds
+
+
+def _near_blocks(queries: DataFrame, items: DataFrame, spec: KnnSpec, tie_cols: list[str], ni_blocks: int) -> DataFrame:
+    """The same best scores as from all blocks, without the pairs of blocks that cannot hold one.
+
+    Both sides are grouped around leaders, chosen among the items by hash.
+    Every query block first meets the item block that promises most.  The
+    worst ``k``-th score found there is what another block's bound has to
+    reach.  Queries that find fewer than ``k`` scores make their block meet
+    all others; zero vectors score NULL with everything, so the first items
+    answer them.
+    """
+    ensure_checkpoint_dir(queries.sparkSession)
+    vectors = items.where(~is_zero(F.col("vec"))).select(F.xxhash64("vec").alias("leader"), F.col("vec").alias("centre")).dropDuplicates(["leader"])
+    stride = max(1, vectors.count() // (LEADERS_PER_BLOCK * ni_blocks))
+    leaders = vectors.where(F.pmod("leader", F.lit(stride)) == 0).checkpoint()
+    placed = _leader_blocks(_around_leaders(items, leaders), tie_cols, spec.item_block_rows)
+    i_blocks = placed.groupBy(F.col("block").alias("ib"), "leader").agg(
+        F.min("near").alias("near"), F.max(F.coalesce("bonus", F.lit(0.0))).alias("bonus"), F.collect_list(_item_struct(tie_cols, "vec", "bonus")).alias("_i")
+    ).checkpoint()
+    asked = _leader_blocks(_around_leaders(queries, leaders), ["query_id"], spec.query_block_rows)
+    q_blocks = asked.groupBy(F.col("block").alias("qb"), "leader").agg(
+        F.min("near").alias("near"), F.collect_list("query_id").alias("q_ids"), F.flatten(F.collect_list("vec")).alias("q_vecs")
+    ).checkpoint()
+    contents = i_blocks.select("ib", *_item_columns(tie_cols))
+
+    def scored(meetings: DataFrame) -> DataFrame:
+        work = meetings.join(q_blocks.select("qb", "q_ids", "q_vecs"), "qb").join(contents, "ib")
+        return work.mapInPandas(_score_blocks(spec, tie_cols), _out_schema(tie_cols))
+
+    bounds = worthwhile(block_bounds(q_blocks, i_blocks, leaders), spec).checkpoint()
+    if spec.k is None:
+        return scored(bounds.select("qb", "ib"))
+    first = bounds.groupBy("qb").agg(F.max_by("ib", F.struct("bound", "cosine", "ib")).alias("ib"))
+    found = scored(first).checkpoint()
+    kth = found.where(~F.isnan("score")).groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("kth")).where(F.col("n") == spec.k)
+    needed = q_blocks.select("qb", F.explode("q_ids").alias("query_id")).join(kth, "query_id", "left")
+    needed = needed.groupBy("qb").agg(F.min(F.coalesce("kth", F.lit(-math.inf))).alias("needed"))
+    rest = bounds.join(needed, "qb").where(F.col("bound") >= F.col("needed")).join(first, ["qb", "ib"], "left_anti")
+    found = found.unionByName(scored(rest.select("qb", "ib")))
+    if not spec.keep_null:
+        return found
+    # NULL scores: zero items for queries that lack k scores, and the first items for zero queries.
+    short = q_blocks.select("leader", F.explode("q_ids").alias("query_id")).join(kth, "query_id", "left_anti").select("query_id")
+    nothing = [F.lit(0.0).alias("dot"), *(F.lit(math.nan).alias(c) for c in ("cosine", "score"))]
+    zero_items = _first_items(items.where(is_zero(F.col("vec"))), tie_cols, spec.k)
+    first_items = _first_items(items, tie_cols, spec.k)
+    zero_queries = queries.where(is_zero(F.col("vec"))).select("query_id")
+    for some, those in ((short, zero_items), (zero_queries, first_items)):
+        found = found.unionByName(some.select("query_id", F.explode(those.scalar()).alias("item")).select("query_id", "item.*", *nothing))
+    return found
+
+
+def _first_items(items: DataFrame, tie_cols: list[str], k: int) -> DataFrame:
+    """One row with the list of the first ``k`` items in tie order."""
+    first = items.select(*[F.col(c).cast("long").alias(c) for c in tie_cols]).orderBy(*tie_cols).limit(k)
+    return first.agg(F.collect_list(F.struct(*tie_cols)))
 
 
 def _out_schema(tie_cols: list[str]) -> T.StructType:
