@@ -5,10 +5,9 @@ knows, divided by the number of all its tokens (known or not); a zero
 vector when no token is known.  Repeated tokens count each time.
 
 The job explodes tokens with their positions, joins the word table and
-re-assembles each text's known vectors, which are summed in token order.  The
-word table is broadcast only when a row count proves it small; a large
-vocabulary is joined by shuffle, where adaptive execution splits the hot
-words' partitions.
+re-assembles each text's known vectors, which are summed in token order.  Spark
+broadcasts the word table when its bytes allow; a large vocabulary is joined by
+shuffle, where adaptive execution splits the hot words' partitions.
 """
 
 from __future__ import annotations

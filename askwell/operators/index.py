@@ -12,30 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askwell.functions import markup, sentiment, text
+from askwell.functions import markup, text
 from askwell.operators.embedding import mean_vectors
 from askwell.operators.posts import answers_question, normalize_scores
+from askwell.operators.text import request_tokens, title_tokens
+from askwell.operators.word_lists import drop_listed, with_sentiment
 
 INDEX_COLUMNS = ["id", "answer_id", "title", "tags", "sentiment", "score_norm", "features"]
 
 
 def title_vectors(questions: DataFrame, stop_words, words: DataFrame, dim: int) -> DataFrame:
     """``id, features, known_tokens`` of each question's title."""
-    toks = questions.select("id", text.tokens(markup.lead_text(F.col("title")), stop_words).alias("tokens"))
-    return mean_vectors(toks, ["id"], "tokens", words, dim)
+    return mean_vectors(title_tokens(questions, stop_words), ["id"], "tokens", words, dim)
 
 
 def query_vectors(requests: DataFrame, stop_words, words: DataFrame, dim: int) -> DataFrame:
     """``request_id, features`` of each request's raw text (no HTML step)."""
-    toks = requests.select("request_id", text.tokens(F.col("question"), stop_words).alias("tokens"))
-    return mean_vectors(toks, ["request_id"], "tokens", words, dim, known_col=None)
-
-
-def sentiment_column(body, lexicon) -> F.Column:
-    toks = text.pieces(markup.tags_to_spaces(body))
-    return sentiment.mean_of_hits(
-        sentiment.hit_values(toks, sentiment.lookup(toks, sentiment.lexicon_map(lexicon)))
-    )
+    return mean_vectors(request_tokens(requests, stop_words), ["request_id"], "tokens", words, dim, known_col=None)
 
 
 def answer_side(answers: DataFrame, lexicon, *others: str) -> DataFrame:
@@ -43,14 +36,7 @@ def answer_side(answers: DataFrame, lexicon, *others: str) -> DataFrame:
     a = answers.select(
         F.col("id").alias("answer_id"), "parent_id", "score", *others, text.pieces(markup.tags_to_spaces(F.col("body"))).alias("_t")
     )
-    a = a.withColumn("_e", sentiment.lookup(F.col("_t"), sentiment.lexicon_map(lexicon)))
-    return a.select(
-        "answer_id",
-        "parent_id",
-        "score",
-        *others,
-        sentiment.mean_of_hits(sentiment.hit_values(F.col("_t"), F.col("_e"))).alias("sentiment"),
-    )
+    return with_sentiment(a, ["answer_id"], "_t", lexicon).select("answer_id", "parent_id", "score", *others, "sentiment")
 
 
 def title_index(
@@ -101,14 +87,16 @@ def clean_corpus(questions: DataFrame, answers: DataFrame, stop_words, lexicon)
         F.coalesce(F.col("title"), F.lit("")).alias("_title"),
         markup.lead_text(F.col("title")).alias("processed_title"),
         markup.lead_text(F.col("body")).alias("processed_body"),
-    ).withColumn("title_tokens", text.tokens(F.col("processed_title"), stop_words))
+    ).withColumn("title_tokens", text.pieces(F.col("processed_title")))
+    q = drop_listed(q, ["id"], ["title_tokens"], stop_words)
     a = answer_side(answers, lexicon).join(
         answers.select(F.col("id").alias("answer_id"), markup.lead_text(F.col("body")).alias("processed_answer")),
         "answer_id",
     )
     pairs = q.join(a, answers_question(q["id"], a["parent_id"]))
     doc = F.concat_ws(" ", "_title", "processed_body", "processed_answer")
-    return normalize_scores(pairs.withColumn("doc_tokens", text.tokens(doc, stop_words))).select(
+    pairs = drop_listed(pairs.drop("parent_id").withColumn("doc_tokens", text.pieces(doc)), ["id", "answer_id"], ["doc_tokens"], stop_words)
+    return normalize_scores(pairs).select(
         "id",
         "answer_id",
         "processed_title",

@@ -7,12 +7,12 @@ many answers is cleaned once, not once per answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askwell.functions import markup, sentiment, text
+from askwell.functions import markup, text
+from askwell.operators.posts import answers_question
+from askwell.operators.word_lists import Lexicon, WordList, drop_listed, with_sentiment
 
 
 def lead_texts(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -34,14 +34,16 @@ def lead_texts(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return q.unionByName(a)
 
 
-def title_tokens(questions: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+def title_tokens(questions: DataFrame, stop_words: WordList) -> DataFrame:
     """``id, tokens`` of each question's lead-text title."""
-    return questions.select("id", text.tokens(markup.lead_text(F.col("title")), stop_words).alias("tokens"))
+    pieces = questions.select("id", text.pieces(markup.lead_text(F.col("title"))).alias("tokens"))
+    return drop_listed(pieces, ["id"], ["tokens"], stop_words)
 
 
-def request_tokens(requests: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+def request_tokens(requests: DataFrame, stop_words: WordList) -> DataFrame:
     """``request_id, tokens`` of the raw request text (no HTML step)."""
-    return requests.select("request_id", text.tokens(F.col("question"), stop_words).alias("tokens"))
+    pieces = requests.select("request_id", text.pieces(F.col("question")).alias("tokens"))
+    return drop_listed(pieces, ["request_id"], ["tokens"], stop_words)
 
 
 def prepared_tokens(questions: DataFrame, requests: DataFrame, stop_words) -> DataFrame:
@@ -68,7 +70,7 @@ def training_documents(questions: DataFrame, answers: DataFrame) -> DataFrame:
     a = answers.select(
         F.col("id").alias("answer_id"), "parent_id", markup.lead_text(F.col("body")).alias("_alead")
     )
-    return q.join(a, q["id"] == a["parent_id"]).select(
+    return q.join(a, answers_question(q["id"], a["parent_id"])).select(
         "id", "answer_id", F.concat_ws(" ", "_title", "_qlead", "_alead").alias("doc_text")
     )
 
@@ -80,14 +82,10 @@ def code_tokens(answers: DataFrame) -> DataFrame:
     )
 
 
-def answer_sentiment(answers: DataFrame, lexicon: list[tuple[str, float, float]]) -> DataFrame:
+def answer_sentiment(answers: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``id, sentiment`` of every answer's whole text (tags replaced by spaces)."""
-    toks = answers.select("id", text.pieces(markup.tags_to_spaces(F.col("body"))).alias("_t"))
-    with_entries = toks.withColumn("_e", sentiment.lookup(F.col("_t"), sentiment.lexicon_map(lexicon)))
-    return with_entries.select(
-        "id",
-        sentiment.mean_of_hits(sentiment.hit_values(F.col("_t"), F.col("_e"))).alias("sentiment"),
-    )
+    pieces = answers.select("id", text.pieces(markup.tags_to_spaces(F.col("body"))).alias("_t"))
+    return with_sentiment(pieces, ["id"], "_t", lexicon).select("id", "sentiment")
 
 
 def vocabulary_counts(
@@ -111,10 +109,6 @@ def vocabulary_counts(
 def clean_question_text(questions: DataFrame, stop_words) -> DataFrame:
     lead_title = markup.lead_text(F.col("title"))
     lead_body = markup.lead_text(F.col("body"))
-    return questions.select("id", lead_title.alias("lead_title"), lead_body.alias("lead_body")).select(
-        "id",
-        "lead_title",
-        "lead_body",
-        text.tokens(F.col("lead_title"), stop_words).alias("title_tokens"),
-        text.tokens(F.col("lead_body"), stop_words).alias("body_tokens"),
-    )
+    leads = questions.select("id", lead_title.alias("lead_title"), lead_body.alias("lead_body"))
+    pieces = leads.withColumns({"title_tokens": text.pieces(F.col("lead_title")), "body_tokens": text.pieces(F.col("lead_body"))})
+    return drop_listed(pieces, ["id"], ["title_tokens", "body_tokens"], stop_words)

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askwell.operators import posts, requests
-from askwell.sources.tables import bounded_rows, read_table
+from askwell.sources.tables import few_rows, read_table
 
-# Reference lists embedded into expressions are refused above these sizes.
-MAX_STOP_WORDS = 100_000
-MAX_LEXICON_WORDS = 100_000
+# Word lists up to this length become part of the expressions that use them.
+EMBEDDED_WORDS = 5_000
 
 
 class Inputs:
@@ -71,15 +70,18 @@ class Inputs:
         return requests.normalize_requests(self.search_requests)
 
     @cached_property
-    def stop_words(self) -> list[str]:
-        rows = bounded_rows(self.table("stop_words").select("word"), MAX_STOP_WORDS, "stop_words")
-        return [r.word for r in rows if r.word is not None]
+    def stop_words(self) -> list[str] | DataFrame:
+        """The stop words: a list if they are few, otherwise a table of ``word``."""
+        words = self.table("stop_words").select("word").where("word is not null")
+        rows = few_rows(words, EMBEDDED_WORDS)
+        return words if rows is None else [r.word for r in rows]
 
     @cached_property
-    def lexicon(self) -> list[tuple[str, float, float]]:
-        df = self.table("sentiment_lexicon").select("word", "polarity", "intensity")
-        rows = bounded_rows(df, MAX_LEXICON_WORDS, "sentiment_lexicon")
-        return [(r.word, r.polarity, r.intensity) for r in rows if r.word is not None]
+    def lexicon(self) -> list[tuple[str, float, float]] | DataFrame:
+        """The sentiment lexicon: a list if it is short, otherwise a table."""
+        words = self.table("sentiment_lexicon").select("word", "polarity", "intensity").where("word is not null")
+        rows = few_rows(words, EMBEDDED_WORDS)
+        return words if rows is None else [(r.word, r.polarity, r.intensity) for r in rows]
 
     @cached_property
     def pairs(self) -> DataFrame:

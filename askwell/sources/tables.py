@@ -62,14 +62,7 @@ def read_table(
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], strict)
 
 
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small reference table, refusing when it exceeds ``max_rows``.
-
-    Used for lookup lists (stop words, sentiment lexicon) that are embedded
-    into expressions; the bound keeps what reaches the driver and every task
-    proven small.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; too large to embed")
-    return rows
+def few_rows(df: DataFrame, most: int) -> list | None:
+    """The rows of a small table, or None if it has more than ``most``."""
+    rows = df.limit(most + 1).collect()
+    return rows if len(rows) <= most else None

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from askwell.functions import text
 from askwell.operators import index, knn, posts, quality, tags
+from askwell.operators import text as text_jobs
 from askwell.operators.components import connected_components
 from askwell.plans import model, search
 from askwell.plans.inputs import Inputs
@@ -63,11 +64,13 @@ def test_both_sides_of_the_index_join_are_shuffled(spark, sf_small):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         pairs = index.index_pairs(inp.current_questions, inp.current_answers, [], [], inp.word_embeddings, inp.vector_dim)
-        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        training = text_jobs.training_documents(inp.current_questions, inp.current_answers)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (pairs, training)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    for key in ("question_id", "parent_id"):
-        assert re.search(rf"Exchange hashpartitioning\({key}#\d+L?, xxhash64\({key}#", plan)
+    for question, plan in zip(("question_id", "id"), plans, strict=True):
+        for key in (question, "parent_id"):
+            assert re.search(rf"Exchange hashpartitioning\([^)]*{key}#\d+L?, xxhash64\({key}#", plan)
 
 
 def test_few_item_blocks_are_searched_by_many_tasks(spark):

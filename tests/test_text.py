@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from askwell.functions import markup, text
 from askwell.operators import index as idx
 from askwell.operators.embedding import word_table
+from askwell.operators.text import answer_sentiment
 from askwell.plans.inputs import Inputs
 
 LEAD_TEXT_CASES = [
@@ -84,15 +85,16 @@ def test_code_tokens(spark):
 
 
 def test_sentiment(spark):
-    df = spark.createDataFrame(SENTIMENT_CASES, "x string, want double")
-    got = df.select("want", idx.sentiment_column(F.col("x"), LEXICON).alias("got")).collect()
-    for r in got:
-        assert r.got == pytest.approx(r.want, abs=1e-12)
+    answers = spark.createDataFrame([(i, x) for i, (x, _) in enumerate(SENTIMENT_CASES)], "id int, body string")
+    table = spark.createDataFrame(LEXICON, "word string, polarity double, intensity double")
+    for lexicon in (LEXICON, table):
+        got = dict(answer_sentiment(answers, lexicon).collect())
+        assert got == pytest.approx({i: want for i, (_, want) in enumerate(SENTIMENT_CASES)}, abs=1e-12)
 
 
 def test_sentiment_with_empty_lexicon(spark):
-    df = spark.createDataFrame([("good",)], "x string")
-    assert df.select(idx.sentiment_column(F.col("x"), []).alias("s")).first().s == 0.0
+    df = spark.createDataFrame([(1, "good")], "id int, body string")
+    assert answer_sentiment(df, []).first().sentiment == 0.0
 
 
 def test_title_vectors_match_brute_force(spark, odd_dir):
