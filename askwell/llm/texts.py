@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 import xxhash
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,6 +45,23 @@ def id_remainder(id_col: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
 
 
+def kept_by_worker(name: str, make: Callable[[], object]) -> object:
+    """A value that the tasks of one Python process share; the first of them makes it.
+
+    The package's code reaches a task by value, so its own globals start anew
+    with each task.
+    """
+    kept = vars(sys.modules.setdefault(f"{__name__}.kept", ModuleType(f"{__name__}.kept")))
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[tuple[list, list[bytes]]]:
     """Ids and UTF-8 texts of (id, text) batches, a bounded number of rows at a time."""
     for batch in batches:

@@ -13,7 +13,6 @@ lost tasks leave nothing that a reader would see.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import uuid
@@ -22,15 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from askwell.llm.texts import ROWS_AT_ONCE, text_batches
+from askwell.llm.texts import ROWS_AT_ONCE, file_system, kept_by_worker, text_batches
 
 SEQUENCES_PER_BATCH = 64
 # Byte-level vocabularies write a visible byte as its own character and the others, in order, from 256 on.
@@ -43,32 +42,24 @@ class Encoder:
     """Encodes texts with a tokenizer file, remembering the ids of words already met.
 
     Byte-level vocabularies split text before a space that a visible character
-    follows, whatever stands around it.  Such words are encoded once and then
-    looked up.  Texts with other white space after a space, and other kinds of
-    vocabulary, are encoded whole.  A word of letters is one unit for the
-    merges, so it goes straight to the model; full stops and commas behind it
-    are a unit of their own.
+    follows, and on both sides of such a line break, whatever stands around
+    it.  Such words are encoded once, with the sign before them, and then
+    looked up.  Texts with other white space after a space or line break,
+    texts that hold an added token's name, and other kinds of vocabulary are
+    encoded whole.  A word of letters is one unit for the merges, so it goes
+    straight to the model; full stops and commas behind it are a unit of their
+    own.
     """
 
-    IRREGULAR = re.compile(r" (?:\s|\Z)")
-
     def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        with open(tokenizer_file, encoding="utf-8") as spec:
-            said = json.load(spec)
-        before = said.get("pre_tokenizer") or {}
-        self.by_word = (
-            before.get("type") == "ByteLevel"
-            and before.get("use_regex", True)
-            and not before.get("add_prefix_space")
-            and not said.get("normalizer")
-            and all(t["special"] for t in said.get("added_tokens", []))
-        )
+        before, added = self.tokenizer.pre_tokenizer, [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = isinstance(before, ByteLevel) and before.use_regex and not before.add_prefix_space and not self.tokenizer.normalizer
+        self.irregular = re.compile("|".join([r"[ \n](?:\s|\Z)", *map(re.escape, added)])).search
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
-        self.signs: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -77,24 +68,30 @@ class Encoder:
     def _packed(self, ids: list[int]) -> bytes:
         return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
+    def _part(self, text: str) -> bytes:
+        """The ids of a short unit such as a line break or a full stop."""
+        if text not in self.parts:
+            self.parts[text] = self._whole([text])[0]
+        return self.parts[text]
+
     def _learn(self, new: set[str]) -> None:
-        """Remember the ids of new words, each with the space before it."""
+        """Remember the ids of new words, each with the space or the line break before it."""
         known, model, others = self.words, self.tokenizer.model, []
         for word in new:
-            letters = word.rstrip(".,")
+            broken = word[:1] == "\n"
+            letters = word[broken:].rstrip(".,")
             if not letters.isalpha():
                 others.append(word)
                 continue
-            ids = known.get(letters)
-            if ids is None:
-                unit = "\u0120" + letters if letters.isascii() else f" {letters}".encode().decode("latin-1").translate(BYTE_CHARACTERS)
-                ids = known[letters] = self._packed([t.id for t in model.tokenize(unit)])
-            if letters != word:
-                signs = word[len(letters) :]
-                if signs not in self.signs:
-                    self.signs[signs] = self._whole([signs])[0]
-                known[word] = ids + self.signs[signs]
-        known.update(zip(others, self._whole([" " + w for w in others]), strict=True))
+            signs = word[broken + len(letters) :]
+            bare = word[: len(word) - len(signs)]
+            if bare not in known:
+                unit = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                ids = self._packed([t.id for t in model.tokenize(unit if broken else "\u0120" + unit)])
+                known[bare] = self._part("\n") + ids if broken else ids
+            if signs:
+                known[word] = known[bare] + self._part(signs)
+        known.update(zip(others, self._whole([w if w[:1] == "\n" else " " + w for w in others]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``."""
@@ -102,7 +99,7 @@ class Encoder:
             return self._whole(texts)
         if len(self.words) > self.remembered:
             self.words.clear()
-        split = [None if self.IRREGULAR.search(t) else t.split(" ") for t in texts]
+        split = [None if self.irregular(t) else t.replace("\n", " \n").split(" ") for t in texts]
         direct = iter(self._whole([t if s is None else s[0] for t, s in zip(texts, split, strict=True)]))
         self._learn(set().union(*(s[1:] for s in split if s)) - self.words.keys())
         word = self.words.__getitem__
@@ -140,9 +137,10 @@ def write_token_files(
     id_type = to_arrow_schema(StructType([StructField(id_col, docs.schema[id_col].dataType)])).field(0).type
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file or default_tokenizer())
+        file = tokenizer_file or default_tokenizer()
+        encoder = kept_by_worker(f"encoder {file}", lambda: Encoder(file))
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = file_system(path)
         store.create_dir(folder, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
@@ -186,7 +184,7 @@ def read_token_files(spark: SparkSession, path: str, id_type: str = "bigint", id
     schema = StructType.fromDDL(f"`{id_col}` {id_type}, start bigint, n_tokens bigint, ids binary")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = file_system(path)
         arrow = to_arrow_schema(schema)
         for batch in batches:
             for row in batch.to_pylist():
