@@ -9,7 +9,8 @@ its candidates and Spark sums the blocks.
 
 There are at most (all words / ``min_count``) frequent phrases of a length.
 A trie holds a bounded number of them; where there are more, several tries
-walk one after the other, each for its own beginnings.
+walk one after the other, each for its own beginnings.  Whether the next word
+is frequent tells a small filter, whose rare mistakes only add candidates.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from askwell.session import work_dir
 
 TOKENS_PER_BLOCK = 2_000_000
 PHRASES_PER_TRIE = 500_000
+FILTER_BITS = 1 << 26
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"  # stands for the end of a piece; no UTF-8 text holds this byte
 _CLEAN = bytes.maketrans(BREAKS + bytes(range(65, 91)), BREAK * len(BREAKS) + bytes(range(97, 123)))
@@ -159,50 +162,48 @@ def _blocks(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
-def _recoded(blocks: DataFrame, words: DataFrame, path: str) -> DataFrame:
-    """Store the blocks again with frequent words only: ``ids`` of the words, and places in it from 1; 0 is any other."""
-    schema = StructType.fromDDL("ids binary, tokens binary")
+def _word_filter(words: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size over the frequent words, two bits for each."""
+    hashed = F.xxhash64("lang", "word")
+    bit = words.select(F.explode(F.array(*(F.pmod(F.shiftright(hashed, k), F.lit(FILTER_BITS)) for k in (0, 32)))).alias("bit"))
+    cells = bit.groupBy(F.floor(F.col("bit") / 64).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow()
+    held = np.zeros(FILTER_BITS // 64, np.int64)
+    held[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
+    return held
+
+
+def _may_hold(held: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    """Whether the filter may hold each word; true for all that it holds."""
+    bits = [(hashed >> k) % FILTER_BITS for k in (0, 32)]
+    return np.logical_and.reduce([(held[b >> 6] >> (b & 63)) & 1 == 1 for b in bits])
 
-    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                tokens, known = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                tokens = unpack(tokens, "<u4")
-                place, ids = (np.array([k[f] for k in known], np.int64) for f in ("place", "id"))
-                new = np.zeros(max(int(tokens.max()), int(place.max())) + 1, "<u4")
-                new[place] = np.arange(1, len(ids) + 1)
-                yield pa.record_batch([pa.array([pack(ids)], pa.binary()), pa.array([pack(new[tokens])], pa.binary())], names=["ids", "tokens"])
-
-    each = blocks.select("block", "lang", F.posexplode("words").alias("place", "word"))
-    known = each.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
-    known = known.agg(F.collect_list(F.struct((F.col("place") + 1).alias("place"), "id")).alias("known"))
-    blocks.select("block", "tokens").join(known, "block").select("tokens", "known").mapInArrow(recode, schema).write.parquet(path)
-    return blocks.sparkSession.read.schema(schema).parquet(path)
-
-
-def _extensions(blocks: DataFrame, ids: np.ndarray, rows: np.ndarray) -> DataFrame:
-    """``first, last, f``: the phrases that start with one of ``rows`` and have one more frequent word, per block."""
-    trie = Trie.of(rows)
-    shared = blocks.sparkSession.sparkContext.broadcast((ids, trie.symbols, trie.base, trie.check, trie.row))
-    length = rows.shape[1]
+
+def _extensions(blocks: DataFrame, phrases: pa.Table, frequent: np.ndarray) -> DataFrame:
+    """``first, last, f``: phrases that start with one of ``phrases`` (id, words) and have one more frequent word, per block."""
+    ids, listed = phrases.column(0).to_numpy(), phrases.column(1).combine_chunks().flatten().dictionary_encode()
+    rows = listed.indices.to_numpy().astype(np.int64).reshape(len(ids), -1)
+    trie, length = Trie.of(rows), rows.shape[1]
+    shared = blocks.sparkSession.sparkContext.broadcast((ids, listed.dictionary, frequent, trie.symbols, trie.base, trie.check, trie.row))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, *arrays = shared.value
+        names, vocabulary, held, *arrays = shared.value
         walker = Trie(*arrays)
         for batch in batches:
             for i in range(batch.num_rows):
-                words = np.concatenate([[-1], unpack(batch.column(0)[i].as_py(), "<i8")])
-                tokens = unpack(batch.column(1)[i].as_py(), "<u4").astype(np.int64)
+                own, hashed = batch.column(0)[i].values, batch.column(1)[i].values.to_numpy()
+                words = np.concatenate([[-1], pc.index_in(own, vocabulary).fill_null(-1).to_numpy()])
+                common = np.concatenate([[False], _may_hold(held, hashed)])
+                tokens = unpack(batch.column(2)[i].as_py(), "<u4").astype(np.int64)
                 accepted = walker.walk(words, tokens, length)
                 last = np.concatenate([tokens[length:], np.zeros(min(length, len(tokens)), np.int64)])
-                both = (accepted > 0) & (last > 0)
+                both = (accepted > 0) & common[last]
                 # Numbered candidates, so that one count over all positions serves them.
                 candidates, state = np.unique(accepted[both] * len(words) + last[both], return_inverse=True)
-                counts = np.bincount(state, minlength=len(candidates))
-                columns = names[candidates // len(words) - 1], words[candidates % len(words)], counts
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["first", "last", "f"])
+                counts = pa.array(np.bincount(state, minlength=len(candidates)), pa.int64())
+                columns = [pa.array(names[candidates // len(words) - 1], pa.int64()), own.take(pa.array(candidates % len(words) - 1)), counts]
+                yield pa.record_batch(columns, names=["first", "last", "f"])
 
-    return blocks.mapInArrow(count, "first bigint, last bigint, f bigint")
+    return blocks.mapInArrow(count, "first bigint, last string, f bigint")
 
 
 def _stored(phrases: DataFrame, path: str) -> DataFrame:
@@ -222,25 +223,26 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_col: st
     counted = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("lang", "w.words", "w.counts")
     totals = counted.groupBy("lang").agg(F.sum("counts").alias("n"))
     words = counted.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("f")).where(F.col("f") >= min_count)
-    words = _stored(words, f"{path}/words")
-    blocks = _recoded(blocks, words, f"{path}/recoded")
-    level = words.select("id", "lang", F.array("word").alias("words"), F.array("id").alias("word_ids"), "f")
-    found = level
+    words.write.parquet(f"{path}/words")
+    words = spark.read.parquet(f"{path}/words")
+    level = _stored(words.select("lang", F.array("word").alias("words"), "f"), f"{path}/phrases-1")
+    frequent, found = _word_filter(words), level
+    # A word stands behind its language, so that one trie serves all languages.
+    named = lambda column: F.transform(column, lambda w: F.concat("lang", F.lit(" "), w))
+    blocks = blocks.select(named("words").alias("words"), F.transform("words", lambda w: F.xxhash64("lang", w)).alias("hashes"), "tokens")
     for length in range(2, longest + 1):
-        parts = max(1, -(-level.count() // PHRASES_PER_TRIE))
+        parts = -(-level.count() // PHRASES_PER_TRIE)
+        if not parts:
+            break
         for part in range(parts):
-            rows = level.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).select("id", "word_ids").toArrow()
+            rows = level.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).select("id", named("words")).toArrow()
             if rows.num_rows:
-                ids, each = rows.column(0).to_numpy(), rows.column(1).combine_chunks().flatten().to_numpy()
-                counts = _extensions(blocks, ids, each.reshape(len(ids), -1)).groupBy("first", "last").agg(F.sum("f").alias("f"))
+                counts = _extensions(blocks, rows, frequent).groupBy("first", "last").agg(F.sum("f").alias("f"))
                 counts.where(F.col("f") >= min_count).write.parquet(f"{path}/{length}/part={part}")
-        if not level.take(1):
-            break
-        counts = spark.read.schema("first bigint, last bigint, f bigint").parquet(f"{path}/{length}")
-        before = level.select(F.col("id").alias("first"), "lang", "words", "word_ids")
-        longer = counts.join(before, "first").join(words.select(F.col("id").alias("last"), "word"), "last")
-        longer = longer.select("lang", F.concat("words", F.array("word")).alias("words"), F.concat("word_ids", F.array("last")).alias("word_ids"), "f")
-        level = _stored(longer, f"{path}/phrases-{length}")
+        counts = spark.read.schema("first bigint, last string, f bigint").parquet(f"{path}/{length}")
+        before = level.select(F.col("id").alias("first"), "lang", "words")
+        longer = counts.join(before, "first")
+        level = _stored(longer.select("lang", F.concat("words", F.array(F.substring_index("last", " ", -1))).alias("words"), "f"), f"{path}/phrases-{length}")
         found = found.unionByName(level)
     return found.select("lang", "words", "f"), totals
 
