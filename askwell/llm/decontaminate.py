@@ -9,7 +9,10 @@ is then verified word by word: the item's question and its answer must each
 occur near there with few words changed, added or left out.
 
 On request, a long enough question counts without its answer.  Such items are
-searched by their question alone.
+searched both as a whole and by their question.
+
+The items are stored in parts of bounded size, and each task builds the index
+of a part from there.
 
 Most documents hold no test item, and a bound over the whole document shows
 it: an item's rare words found in it, plus all its common words, stay below
@@ -25,14 +28,17 @@ from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askwell.llm.texts import keep_texts, map_texts
+from askwell.llm.texts import file_system, keep_texts, kept_by_worker, map_texts
+from askwell.session import work_dir
 
 K1, B = 1.2, 0.75
 BLOCK = 16  # postings in a block
-RARE = 8  # words in at most so many items count one by one in a document's bound
+RARE = 32  # words in at most so many items count one by one in a document's bound
 SPAN = 64  # words of an item indexed as one entry
 ITEMS_AT_ONCE = 20_000
 BYTES_AT_ONCE = 32_000_000
@@ -42,7 +48,8 @@ NOT_LETTERS = re.compile(r"\W+")
 
 def normalised(word: bytes) -> str:
     """A word in lower case without punctuation; may be empty."""
-    return NOT_LETTERS.sub("", word.decode().lower())
+    plain = word.decode().lower().strip(".,;:!?")
+    return plain if plain.isalnum() else NOT_LETTERS.sub("", plain)
 
 
 def words_of(text: str) -> list[str]:
@@ -87,12 +94,15 @@ class Index:
         self.items = [(i, *question_and_answer(t)) for i, t in items]
         self.entries = []  # (item, words); long items have several
         for k, (_, question, answer) in enumerate(self.items):
-            whole = question if question_only and len(question) >= QUESTION else question + answer
-            self.entries += [(k, whole[at : at + SPAN]) for at in range(0, max(1, len(whole) - SPAN // 2), SPAN)]
+            alone = [question] if question_only and answer and len(question) >= QUESTION else []
+            for words in (question + answer, *alone):
+                starts = {*range(0, len(words) - SPAN, SPAN), max(0, len(words) - SPAN)}  # the last one ends with the item
+                self.entries += [(k, words[at : at + SPAN]) for at in sorted(starts)]
         counts = [Counter(words) for _, words in self.entries]
         found = Counter(w for c in counts for w in c)
         mean = sum(len(w) for _, w in self.entries) / max(1, len(self.entries))
         self.terms = {w: t for t, w in enumerate(sorted(found), 1)}  # 0: not in any item
+        self.known = TermIds(self.terms)
         self.postings: list[list[tuple[int, float]]] = [[] for _ in range(len(self.terms) + 1)]
         for e, c in enumerate(counts):
             norm = K1 * (1 - B + B * len(self.entries[e][1]) / mean)
@@ -175,7 +185,7 @@ class TermIds(dict):
         self.terms = terms
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:
+        if len(self) > 1_000_000:
             self.clear()
         found = normalised(word)
         value = self[word] = self.terms.get(found, 0) if found else -1  # -1: only punctuation
@@ -190,8 +200,6 @@ def finder(
     An overlap is the share of words that need no edit.  One edit is allowed
     in a part of any length, if the item as a whole has the overlap.
     """
-    known = TermIds(index.terms)
-
     def verified(question: list[str], answer: list[str], near: list[str]) -> tuple[bool, float, float]:
         parts = [(least_edits(p, near), len(p)) for p in (question, answer)]
         allowed = lambda n: (1 - overlap) * n + 1e-9
@@ -202,7 +210,7 @@ def finder(
 
     def find(raw: bytes) -> list[tuple[int, float, float, float]]:
         words = raw.split()
-        ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        ids = np.fromiter(map(index.known.__getitem__, words), np.int64, len(words))
         if not index.entries or not index.reachable(np.unique(ids[ids > 0]), threshold):
             return []
         words = [normalised(w) for w, i in zip(words, ids, strict=True) if i >= 0]
@@ -227,13 +235,27 @@ def finder(
     return find
 
 
-def _indexes(items: DataFrame, question_only: bool) -> list[Index]:
-    """Indexes over parts of the items, each bounded in rows and bytes, which together hold them all."""
+def _stored_parts(items: DataFrame) -> list[str]:
+    """Folders that together hold all items, each bounded in rows and bytes; a folder without items may be missing."""
     texts = items.where(F.length(F.trim(F.col("text"))) > 0).select("item_id", "text").distinct()
     rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     parts = max(1, -(-rows // ITEMS_AT_ONCE), -(-size // BYTES_AT_ONCE))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    return [Index(sorted(((r.item_id, r.text) for r in texts.where(part == k).collect()), key=repr), question_only) for k in range(parts)]
+    path = work_dir(items.sparkSession, "benchmark-items")
+    texts.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))).write.partitionBy("part").parquet(path)
+    return [f"{path}/part={k}" for k in range(parts)]
+
+
+def _index(folder: str, question_only: bool) -> Index:
+    """The index of a stored part, built once in each Python worker."""
+
+    def build() -> Index:
+        store, path = file_system(folder)
+        if store.get_file_info(path).type == fs.FileType.NotFound:
+            return Index([], question_only)
+        table = pq.read_table(path, filesystem=store, partitioning=None)
+        return Index(sorted(zip(table.column("item_id").to_pylist(), table.column("text").to_pylist(), strict=True), key=repr), question_only)
+
+    return kept_by_worker(f"benchmark items {folder} {question_only}", build)
 
 
 def find_test_items(
@@ -250,20 +272,30 @@ def find_test_items(
     id_type = items.schema["item_id"].dataType.simpleString()
     fields = f"found array<struct<item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double>>"
 
-    def one(index: Index) -> DataFrame:
+    def one(folder: str) -> DataFrame:
         def make():
+            index = _index(folder, question_only)
             find = finder(index, threshold, overlap, question_only)
             return lambda raw: ([{"item_id": index.items[i][0], "score": s, "question_overlap": q, "answer_overlap": a} for i, s, q, a in find(raw)],)
 
         return map_texts(docs, make, fields, id_col).select(id_col, F.inline("found"))
 
-    return reduce(DataFrame.unionByName, map(one, _indexes(items, question_only)))
+    return reduce(DataFrame.unionByName, map(one, _stored_parts(items)))
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.7, question_only: bool = False
 ) -> DataFrame:
-    """The rows of ``docs`` whose text holds no test item; with ``question_only``, no item's question either."""
-    for index in _indexes(items, question_only):
-        docs = keep_texts(docs, lambda index=index: lambda raw, find=finder(index, threshold, overlap, question_only): not find(raw))
+    """The rows of ``docs`` whose text holds no test item; with ``question_only``, no item's question either.
+
+    Null and empty texts hold none and stay.  Repeated rows are kept or
+    dropped together.  An empty table of items drops nothing.
+    """
+    for folder in _stored_parts(items):
+
+        def make(folder=folder):
+            find = finder(_index(folder, question_only), threshold, overlap, question_only)
+            return lambda raw: not find(raw)
+
+        docs = keep_texts(docs, make)
     return docs

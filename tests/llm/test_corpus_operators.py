@@ -167,3 +167,26 @@ def test_questions_without_their_answer_are_found_on_request(spark, prose):
     found = decontaminate.find_test_items(docs, items, question_only=True).collect()
     assert [(r.doc_id, r.item_id, r.question_overlap) for r in found] == [(1, 3, 1.0)] and found[0].answer_overlap < 0.7
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items, question_only=True).collect()] == [2]
+
+
+def test_edited_questions_do_not_hide_whole_items(spark, prose):
+    """An item is found, however it is searched, whenever at most three in ten of its question's words are changed."""
+    items = [(i, f"{prose(i, 20)}. {prose(i + 50, 30)}.") for i in range(40)] + [(99, f"{prose(99, 150)}. {prose(98, 40)}.")]
+    docs, within = [], set()
+    for i, text in items:
+        question, answer = text.split(". ")
+        changed = edited(question, i, 0.3)
+        docs.append((i, f"{prose(200 + i, 60)}. {changed}. {answer} {prose(300 + i, 60)}"))
+        edits = sum(a != b for a, b in zip(question.split(), changed.split(), strict=True))
+        if edits <= 0.3 * len(question.split()):
+            within.add((i, i))
+    docs, items = spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    found = [{(r.doc_id, r.item_id) for r in decontaminate.find_test_items(docs, items, question_only=q).collect()} for q in (False, True)]
+    assert len(within) > 15 and within <= found[0] <= found[1]
+
+
+def test_long_items_are_indexed_to_their_end(prose):
+    words = prose(1, 150).split()
+    index = decontaminate.Index([(1, " ".join(words))])
+    assert [w for _, w in index.entries][-1] == words[-decontaminate.SPAN :]
+    assert {w for _, e in index.entries for w in e} == set(words)
