@@ -28,7 +28,6 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Not secrets: UUIDs, words joined by separators or capitals, and digests that follow their algorithm's name.
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
-IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}|[_/=+-])+")
 DIGEST_NAME = re.compile(r"(?:md5|sha-?[0-9]{1,3}|blake2[bs]?|crc32|integrity|checksum)[^A-Za-z0-9]{1,3}$", re.I)
 
 # How a text is split before byte pairs are merged.
@@ -55,7 +54,7 @@ def _known(text: str, start: int, found: str) -> bool:
         return True
     parts = re.findall(r"[A-Za-z]+|[0-9]+", found)
     words = re.findall(r"[A-Z]?[a-z]{3,}|[A-Z]{3,}", found)
-    return bool(IDENTIFIER.fullmatch(found)) and len(parts) <= len(found) / 5 and sum(map(len, words)) > 0.7 * len(found)
+    return len(parts) <= len(found) / 5 and sum(map(len, words)) > 0.7 * len(found)
 
 
 def spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float = 2.0) -> list[tuple[str, int, int]]:
@@ -66,10 +65,14 @@ def spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float = 2.0)
     base = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     base += [("access", *m.span()) for m in ACCESS.finditer(text)]
     base += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found = list(base)
+    base.sort(key=lambda s: s[1])
+    found, passed, covered = list(base), 0, 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if _classes(m[0]) < 2 or _known(text, start, m[0]) or any(s < end and start < e for _, s, e in base):
+        while passed < len(base) and base[passed][1] < end:
+            covered = max(covered, base[passed][2])
+            passed += 1
+        if start < covered or _classes(m[0]) < 2 or _known(text, start, m[0]):
             continue
         if len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0])):
             found.append(("random", start, end))
