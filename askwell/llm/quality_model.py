@@ -113,9 +113,13 @@ def fit(
     ignored.  Without both labels every text gets the same score.
     """
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    known = labels.select(F.col(id_col).alias("id"), F.col("label").cast("int")).where("label in (0, 1)")
+    # Twice as many as needed pass the threshold, so ranking never gathers all rows of a label.
+    rates = known.groupBy("label").agg((F.lit(2.0 * texts_per_class + 100) / F.count(F.lit(1))).alias("rate"))
     chosen = (
-        labels.select(F.col(id_col).alias("id"), F.col("label").cast("int"))
-        .where("label in (0, 1)")
+        known.join(F.broadcast(rates), "label")
+        .where(F.xxhash64("id") / F.lit(2.0**64) + 0.5 <= F.col("rate"))
+        .select("id", "label")
         .withColumn("rank", F.row_number().over(by_hash))
         .where(F.col("rank") <= texts_per_class)
     )
