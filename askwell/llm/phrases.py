@@ -190,10 +190,10 @@ def _extensions(blocks: DataFrame, phrases: pa.Table, frequent: np.ndarray) -> D
         walker = Trie(*arrays)
         for batch in batches:
             for i in range(batch.num_rows):
-                own, hashed = batch.column(0)[i].values, batch.column(1)[i].values.to_numpy()
-                words = np.concatenate([[-1], pc.index_in(own, vocabulary).fill_null(-1).to_numpy()])
-                common = np.concatenate([[False], _may_hold(held, hashed)])
-                tokens = unpack(batch.column(2)[i].as_py(), "<u4").astype(np.int64)
+                own, named, hashed = (batch.column(k)[i].values for k in range(3))
+                words = np.concatenate([[-1], pc.index_in(named, vocabulary).fill_null(-1).to_numpy()])
+                common = np.concatenate([[False], _may_hold(held, hashed.to_numpy())])
+                tokens = unpack(batch.column(3)[i].as_py(), "<u4").astype(np.int64)
                 accepted = walker.walk(words, tokens, length)
                 last = np.concatenate([tokens[length:], np.zeros(min(length, len(tokens)), np.int64)])
                 both = (accepted > 0) & common[last]
@@ -229,7 +229,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_col: st
     frequent, found = _word_filter(words), level
     # A word stands behind its language, so that one trie serves all languages.
     named = lambda column: F.transform(column, lambda w: F.concat("lang", F.lit(" "), w))
-    blocks = blocks.select(named("words").alias("words"), F.transform("words", lambda w: F.xxhash64("lang", w)).alias("hashes"), "tokens")
+    blocks = blocks.select("words", named("words").alias("named"), F.transform("words", lambda w: F.xxhash64("lang", w)).alias("hashes"), "tokens")
     for length in range(2, longest + 1):
         parts = -(-level.count() // PHRASES_PER_TRIE)
         if not parts:
@@ -242,7 +242,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_col: st
         counts = spark.read.schema("first bigint, last string, f bigint").parquet(f"{path}/{length}")
         before = level.select(F.col("id").alias("first"), "lang", "words")
         longer = counts.join(before, "first")
-        level = _stored(longer.select("lang", F.concat("words", F.array(F.substring_index("last", " ", -1))).alias("words"), "f"), f"{path}/phrases-{length}")
+        level = _stored(longer.select("lang", F.concat("words", F.array("last")).alias("words"), "f"), f"{path}/phrases-{length}")
         found = found.unionByName(level)
     return found.select("lang", "words", "f"), totals
 
