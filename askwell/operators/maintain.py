@@ -11,8 +11,11 @@ rows is merged in three steps:
 2. Index rows: rows of the changed answer ids are dropped and rebuilt from
    the winning versions (HTML, sentiment and title vectors are computed only
    for them); every other row keeps its text-derived columns.
-3. Votes: the mean normalisation depends on every pair, so ``score_norm`` is
-   recomputed for all rows from the raw votes of the current answers.
+3. Votes: the mean normalisation depends on every pair.  The stored rows
+   therefore keep the raw votes, and readers of the index normalise them.
+
+Both merges need only the stored rows of the ids in the batch, so they work
+on the parts of the tables that hold these.
 """
 
 from __future__ import annotations
@@ -21,42 +24,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askwell.operators import posts
-from askwell.operators.index import INDEX_COLUMNS, index_pairs
+from askwell.operators.index import index_pairs
 
 
-def merge_current(current: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged current answers, the winning rows of the ids in ``new_rows``)."""
+def merge_current(current: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The current answers after the rows of a batch came in."""
     touched = new_rows.select("id").distinct()
     contenders = current.join(touched, "id", "left_semi").unionByName(new_rows.select(*current.columns))
-    winners = posts.current_answers(contenders)
-    merged = current.join(touched, "id", "left_anti").unionByName(winners)
-    return merged, winners
+    return current.join(touched, "id", "left_anti").unionByName(posts.current_answers(contenders))
 
 
 def merge_index(
-    index: DataFrame,
-    merged_answers: DataFrame,
-    winners: DataFrame,
-    questions: DataFrame,
-    stop_words,
-    lexicon,
-    words: DataFrame,
-    dim: int,
+    pairs: DataFrame, winners: DataFrame, questions: DataFrame, stop_words, lexicon, words: DataFrame, dim: int
 ) -> DataFrame:
-    """The index after replacing the rows of the answers in ``winners``.
+    """Index rows with raw votes, after replacing those of the answers in ``winners``.
 
     ``questions`` are the questions the index covers (for the python index,
     the current questions whose tags contain ``python``).
     """
-    touched = winners.select(F.col("id").alias("answer_id"))
-    kept = index.select("id", "answer_id", "title", "tags", "sentiment", "features").join(
-        touched, "answer_id", "left_anti"
-    )
-    votes = merged_answers.select(F.col("id").alias("answer_id"), "score")
-    kept = kept.join(votes, "answer_id")
+    kept = pairs.join(winners.select(F.col("id").alias("answer_id")), "answer_id", "left_anti")
     parents = winners.select(F.col("parent_id").alias("id")).where("id IS NOT NULL").distinct()
-    fresh = index_pairs(
-        questions.join(parents, "id", "left_semi"), winners, stop_words, lexicon, words, dim
-    )
-    pairs = kept.unionByName(fresh)
-    return posts.normalize_scores(pairs).select(*INDEX_COLUMNS)
+    fresh = index_pairs(questions.join(parents, "id", "left_semi"), winners, stop_words, lexicon, words, dim)
+    return kept.unionByName(fresh)

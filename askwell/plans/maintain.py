@@ -9,6 +9,7 @@ read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askwell.operators import index as idx
 from askwell.operators import maintain, posts
@@ -16,48 +17,30 @@ from askwell.operators.embedding import word_table
 from askwell.plans.inputs import Inputs
 from askwell.session import work_dir
 from askwell.sources import schemas, sinks
-from askwell.sources.versioned import VersionedTable
+from askwell.sources.versioned import KeyedTable, VersionedTable
 
-INDEX_SCHEMA = (
+PAIR_SCHEMA = (
     "id bigint, answer_id bigint, title string, tags string, sentiment double,"
-    " score_norm double, features array<double>"
+    " score bigint, features array<double>"
 )
 
 
 class IndexStore:
     """A python title index and the current answers it was built from.
 
-    ``root/index`` holds the index versions and ``root/answers`` the current
-    answer table of the same version.
+    ``root/index`` holds the index rows with their raw votes and
+    ``root/answers`` the current answer table of the same version.  Both are
+    dealt by answer id, so a batch rewrites only the parts of its answers.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.index = VersionedTable(spark, f"{self.root}/index")
-        self.answers = VersionedTable(spark, f"{self.root}/answers")
+        root = root.rstrip("/")
+        self.index = KeyedTable(spark, f"{root}/index", ["answer_id"], PAIR_SCHEMA)
+        self.answers = KeyedTable(spark, f"{root}/answers", ["id"], schemas.TABLES["answers"])
 
     def read_index(self, version: int | None = None) -> DataFrame:
-        """Rows of ``version`` (default: the latest); empty before any commit."""
-        found = self.index.read(version)
-        return found if found is not None else self.spark.createDataFrame([], INDEX_SCHEMA)
-
-    def read_answers(self, version: int | None = None) -> DataFrame:
-        found = self.answers.read(version)
-        if found is None:
-            return self.spark.createDataFrame([], schemas.TABLES["answers"])
-        return found
-
-    def index_before(self, version: int) -> DataFrame:
-        """The index committed last before ``version``; empty when there is none."""
-        base = self.index.latest(before=version)
-        return self.read_index(base) if base is not None else self.spark.createDataFrame([], INDEX_SCHEMA)
-
-    def answers_before(self, version: int) -> DataFrame:
-        base = self.answers.latest(before=version)
-        if base is None:
-            return self.spark.createDataFrame([], schemas.TABLES["answers"])
-        return self.read_answers(base)
+        """Index rows of ``version`` (default: the latest), votes normalised; empty before any commit."""
+        return posts.normalize_scores(self.index.read(version)).select(*idx.INDEX_COLUMNS)
 
 
 def python_questions(inp: Inputs, tag: str = "python") -> DataFrame:
@@ -85,22 +68,16 @@ def merge_answers(
     if store.index.has(version):
         return store.read_index(version)
     inp = Inputs(spark, data_dir)
-    index_before = store.index_before(version)
-    merged, _ = maintain.merge_current(store.answers_before(version), new_rows)
-    merged = store.answers.commit(merged, version)
-    touched = new_rows.select("id").distinct()
-    winners = merged.join(touched, "id", "left_semi")
-    index = maintain.merge_index(
-        index_before,
-        merged,
-        winners,
-        python_questions(inp),
-        inp.stop_words,
-        inp.lexicon,
-        word_table(inp.word_embeddings),
-        inp.vector_dim,
-    )
-    return store.index.commit(index, version)
+    parts = store.answers.update(new_rows, maintain.merge_current, version)
+    winners = store.answers.read(version, parts).join(new_rows.select("id").distinct(), "id", "left_semi")
+
+    def merge(pairs: DataFrame, _: DataFrame) -> DataFrame:
+        return maintain.merge_index(
+            pairs, winners, python_questions(inp), inp.stop_words, inp.lexicon, word_table(inp.word_embeddings), inp.vector_dim
+        )
+
+    store.index.update(winners.select(F.col("id").alias("answer_id")), merge, version)
+    return store.read_index(version)
 
 
 # Stages of the restartable build, in order.  Each is written once and
@@ -180,13 +157,14 @@ def rebuild_index_after_stop(
 def initial_store(spark: SparkSession, data_dir: str, store_root: str, answers: DataFrame) -> DataFrame:
     """Build and commit version 0 of an index store from given raw answer rows."""
     inp = Inputs(spark, data_dir)
-    current = posts.current_answers(answers)
     store = IndexStore(spark, store_root)
-    current = store.answers.commit(current, 0)
-    index = idx.title_index(
+    store.answers.update(answers, lambda _, rows: posts.current_answers(rows), 0)
+    current = store.answers.read(0)
+    pairs = idx.index_pairs(
         python_questions(inp), current, inp.stop_words, inp.lexicon, word_table(inp.word_embeddings), inp.vector_dim
     )
-    return store.index.commit(index, 0)
+    store.index.update(current.select(F.col("id").alias("answer_id")), lambda *_: pairs, 0)
+    return store.read_index(0)
 
 
 def latest_index(spark: SparkSession, store_root: str) -> DataFrame:

@@ -4,8 +4,8 @@ Per answer id, Spark's state store keeps the current version's order key,
 day of creation and owner.  A later version moves the answer's contribution
 (-1 from the old day and owner, +1 to the new); repeats and older versions
 change nothing; a late row, however late, lands in its own day.  The sink
-keeps a count per (day, owner) table, committed as one version per batch,
-from which both daily figures follow: answers is the sum of counts, and
+keeps a count per (day, owner) table, committed as one version per batch
+that rewrites only the parts with a changed count, from which both daily figures follow: answers is the sum of counts, and
 answerers the number of non-null owners with a positive count.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from askwell.operators.tags import utc_date
-from askwell.sources.versioned import VersionedTable
+from askwell.sources.versioned import KeyedTable
+from askwell.streaming.counts import add_changes
 from askwell.streaming.feeds import read_feed, run_available
 
 DELTA_SCHEMA = "day int, owner string, delta long"
@@ -74,22 +75,6 @@ def answer_moves(answers: DataFrame) -> DataFrame:
     )
 
 
-def apply_moves(counts: VersionedTable, moves: DataFrame, version: int) -> None:
-    if counts.has(version):
-        return
-    spark = moves.sparkSession
-    base = counts.latest(before=version)
-    current = counts.read(base) if base is not None else spark.createDataFrame([], COUNTS_SCHEMA)
-    merged = (
-        current.select("day", "owner", F.col("n").alias("delta"))
-        .unionByName(moves.select("day", "owner", "delta"))
-        .groupBy("day", "owner")
-        .agg(F.sum("delta").cast("bigint").alias("n"))
-        .where(F.col("n") != 0)
-    )
-    counts.commit(merged, version)
-
-
 def daily_counts(counts: DataFrame) -> DataFrame:
     """``day, answers, answerers`` from the (day, owner, n) table."""
     return (
@@ -103,11 +88,6 @@ def daily_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def read_daily(spark: SparkSession, store_root: str) -> DataFrame:
-    found = VersionedTable(spark, f"{store_root.rstrip('/')}/day_owner").read()
-    return daily_counts(found if found is not None else spark.createDataFrame([], COUNTS_SCHEMA))
-
-
 def stream_daily_answer_counts(
     spark: SparkSession,
     feed_path: str,
@@ -116,14 +96,14 @@ def stream_daily_answer_counts(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the activity stream over what the feed holds now; return the daily table."""
-    counts = VersionedTable(spark, f"{store_root.rstrip('/')}/day_owner")
+    counts = KeyedTable(spark, f"{store_root.rstrip('/')}/day_owner", ["day", "owner"], COUNTS_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_moves(counts, batch, batch_id)
+        add_changes(counts, batch, "n", batch_id)
 
     moves = answer_moves(read_feed(spark, feed_path, "answers", files_per_batch))
     run_available(moves.writeStream.foreachBatch(sink), checkpoint)
-    return read_daily(spark, store_root)
+    return daily_counts(counts.read())
 
 
 # State functions travel by value, so executors need not have this package.

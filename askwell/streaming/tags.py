@@ -5,7 +5,8 @@ time, title and tag list.  When a later version arrives, the job emits the
 change as (tag, -1) for tags the question lost and (tag, +1) for tags it
 gained; a repeated delivery or an older version emits nothing.  The sink
 adds each batch's changes to the count table, committed as one version per
-batch, so a replayed batch after a restart is not counted twice.
+batch, so a replayed batch after a restart is not counted twice.  A version
+rewrites only the parts of the table that hold a changed tag.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from askwell.functions.tags import tag_list
-from askwell.sources.versioned import VersionedTable
+from askwell.sources.versioned import KeyedTable
+from askwell.streaming.counts import add_changes
 from askwell.streaming.feeds import read_feed, run_available
 
 DELTA_SCHEMA = "tag string, delta long"
@@ -71,26 +73,8 @@ def tag_changes(questions: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(counts: VersionedTable, changes: DataFrame, version: int) -> None:
-    """Add a batch of changes to the count table as ``version``."""
-    if counts.has(version):
-        return
-    spark = changes.sparkSession
-    base = counts.latest(before=version)
-    current = counts.read(base) if base is not None else spark.createDataFrame([], COUNTS_SCHEMA)
-    merged = (
-        current.select("tag", F.col("question_count").alias("delta"))
-        .unionByName(changes.select("tag", "delta"))
-        .groupBy("tag")
-        .agg(F.sum("delta").cast("bigint").alias("question_count"))
-        .where(F.col("question_count") > 0)
-    )
-    counts.commit(merged, version)
-
-
-def read_counts(spark: SparkSession, store_root: str) -> DataFrame:
-    found = VersionedTable(spark, f"{store_root.rstrip('/')}/counts").read()
-    return found if found is not None else spark.createDataFrame([], COUNTS_SCHEMA)
+def counts_table(spark: SparkSession, store_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{store_root.rstrip('/')}/counts", ["tag"], COUNTS_SCHEMA)
 
 
 def stream_tag_counts(
@@ -101,14 +85,14 @@ def stream_tag_counts(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the tag-count stream over what the feed holds now; return the counts."""
-    counts = VersionedTable(spark, f"{store_root.rstrip('/')}/counts")
+    counts = counts_table(spark, store_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(counts, batch, batch_id)
+        add_changes(counts, batch, "question_count", batch_id)
 
     changes = tag_changes(read_feed(spark, feed_path, "questions", files_per_batch))
     run_available(changes.writeStream.foreachBatch(sink), checkpoint)
-    return read_counts(spark, store_root)
+    return counts.read()
 
 
 # State functions travel by value, so executors need not have this package.

@@ -19,7 +19,7 @@ from askwell.plans import maintain
 from askwell.plans.inputs import Inputs
 from askwell.plans.search import build_title_index_given_vectors, search_questions
 from askwell.sources.tables import table_path
-from askwell.sources.versioned import VersionedTable
+from askwell.sources.versioned import KeyedTable, VersionedTable
 from askwell.streaming import activity, index, search, tags
 
 
@@ -98,6 +98,43 @@ def test_versioned_table_commits_once(spark):
     assert sorted(r.x for r in table.read_all().collect()) == [1, 3]
 
 
+def test_a_change_of_one_key_rewrites_one_part(spark):
+    root = _fresh("keyed")
+    table = KeyedTable(spark, root, ["k"], "k int, v int", parts=8)
+    assert table.read().collect() == []
+    replace = lambda stored, new: stored.join(new, "k", "left_anti").unionByName(new)
+    table.update(spark.range(100).selectExpr("cast(id as int) k", "0 v"), replace, 0)
+    before = table.folders(0)[1]
+    one = spark.createDataFrame([(7, 1)], "k int, v int")
+    # The number of parts stays that of the first commit.
+    (part,) = KeyedTable(spark, root, ["k"], "k int, v int", parts=3).update(one, replace, 1)
+    after = table.folders(1)[1]
+    assert len(before) == 8 and {p for p in before if before[p] != after[p]} == {part}
+    assert sorted(table.read().collect()) == [(k, int(k == 7)) for k in range(100)]
+    assert {r.v for r in table.read(0).collect()} == {0}
+    # A replay changes nothing; a part that loses its last row is no longer read.
+    assert table.update(spark.createDataFrame([(8, 5)], "k int, v int"), replace, 1) and table.folders(1)[1] == after
+    table.update(spark.range(100).selectExpr("cast(id as int) k", "0 v"), lambda stored, _: stored.where("k = 7"), 2)
+    assert [tuple(r) for r in table.read().collect()] == [(7, 1)] and list(table.folders(2)[1]) == [part]
+
+
+def test_merging_one_answer_rewrites_one_part_of_the_store(spark, sf_small):
+    answers = Inputs(spark, sf_small).answers
+    root = _fresh("one-answer")
+    maintain.initial_store(spark, sf_small, root, answers)
+    store = maintain.IndexStore(spark, root)
+    pair = store.index.read().first()
+    # A later edit of a real answer, with made-up votes.
+    edit = answers.where(F.col("id") == pair.answer_id).limit(1).withColumns(
+        {"last_edit_date": F.lit("2100-01-01").cast("timestamp"), "score": F.lit(12345).cast("bigint")}
+    )
+    merged = maintain.merge_answers(spark, sf_small, root, edit)
+    for table in (store.answers, store.index):
+        old, new = table.folders(0)[1], table.folders(1)[1]
+        assert old.keys() == new.keys() and sum(old[p] != new[p] for p in old) == 1
+    assert merged.orderBy(F.desc("score_norm")).first().answer_id == pair.answer_id
+
+
 def test_merge_new_answers_equals_rebuild(spark, data_dir):
     answers = Inputs(spark, data_dir).answers
     cutoff = answers.select(F.percentile_approx("ingested_at", 0.6).alias("c")).first().c
