@@ -116,6 +116,32 @@ def test_a_rare_source_hardly_changes_the_mixture(spark, prose):
     assert copies > 2 and after[400] in (math.floor(copies), math.ceil(copies))
 
 
+def test_stated_shares_are_met_and_repeats_are_limited(spark, prose):
+    rows = [(i, prose(i, 50 + 37 * i % 400), "en" if i % 3 else "de", "abcd"[min(i % 10, 3)]) for i in range(400)]
+    rows.append((400, prose(400, 60), "en", "tiny"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    targets = {"source": {"a": 0.25, "absent": 0.1}, "lang": {"de": 0.5}}
+    cells = mixture.fit_cells(mixture.describe(docs), targets=targets)
+    shares = {(r.marginal, r.value): r for r in mixture.reached_shares(cells).collect()}
+    assert shares["lang", "de"].reached == pytest.approx(0.5, rel=1e-3)
+    assert shares["source", "a"].reached == pytest.approx(0.25 / 0.9, rel=1e-2)
+    for name in mixture.MARGINALS:
+        assert sum(r.reached for (m, _), r in shares.items() if m == name) == pytest.approx(1)
+        assert sum(r.target for (m, _), r in shares.items() if m == name) == pytest.approx(1)
+    # A source of one short document can't fill a tenth of the mixture, and the report says so.
+    greedy = {"source": {"tiny": 0.1}}
+    cells = mixture.fit_cells(mixture.describe(docs), targets=greedy, max_copies=3)
+    tiny = next(r for r in mixture.reached_shares(cells).collect() if r.value == "tiny")
+    assert tiny.target == pytest.approx(0.1) and tiny.reached < 0.01
+    drawn = Counter(r.doc_id for r in mixture.mix(docs, targets=greedy, max_copies=3).collect())
+    assert drawn[400] == 3 == max(drawn.values())
+    # A share of zero leaves a source out.
+    assert {r.source for r in mixture.mix(docs, targets={"source": {"a": 0.0}}).collect()} == {"b", "c", "d", "tiny"}
+    for wrong in ({"source": {"a": 0.7, "b": 0.4}}, {"lang": {"de": -0.1}}, {"author": {"x": 0.5}}):
+        with pytest.raises(ValueError):
+            mixture.mix(docs, targets=wrong)
+
+
 def test_mixture_does_not_shuffle_texts(spark, prose):
     docs = spark.createDataFrame([(i, prose(i, 60), "en", "ab"[i % 2]) for i in range(20)], "doc_id int, text string, lang string, source string")
     plan = mixture.mix(docs)._jdf.queryExecution().executedPlan().toString()
