@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from askwell.llm.packing import mixed, pack, ranges, unpack
+from askwell.llm.packing import mixed, pack, ranges, ranges_for, unpack
 from askwell.llm.texts import WordHashes, lowered, text_batches
 from askwell.session import work_dir
 
@@ -191,7 +191,7 @@ def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
     hashed = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("tune")), F.lit(1000)) < F.lit(1000 * tune_share)
     role = F.when(~F.coalesce(train, F.lit(False)), SCORE_ONLY).when(hashed, TUNE).otherwise(TRAIN)
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), role.cast("int").alias("role"))
-    path, parts = work_dir(spark, "language-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, parts = work_dir(spark, "language-model"), ranges_for(named)
     blocks = _blocks(named, f"{path}/blocks")
     answers = _count(blocks, parts, f"{path}/counts")
     sums = answers.where("block is null and not pairs").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_distinct", "n_tokens", "n_kept")])

@@ -4,6 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+TEXT_BYTES_PER_RANGE = 16_000_000  # what one group has to hold then takes about 200 MB
+
+
+def ranges_for(docs: DataFrame, text_col: str = "text") -> int:
+    """Into how many hash ranges to deal the words of all texts, so that a range does not grow with the corpus."""
+    size = docs.agg(F.sum(F.octet_length(text_col).cast("bigint"))).first()[0] or 0
+    return 1 + size // TEXT_BYTES_PER_RANGE
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from askwell.llm.packing import mixed, pack, ranges, unpack
+from askwell.llm.packing import mixed, pack, ranges, ranges_for, unpack
 from askwell.llm.texts import WordHashes, lowered, text_batches
 from askwell.operators.components import connected_components
 from askwell.session import work_dir
@@ -82,7 +82,7 @@ def shared_sets(docs: DataFrame, path: str) -> DataFrame:
     ``weight`` how common the text's shingles are on average.
     """
     spark = docs.sparkSession
-    id_type, parts = docs.schema["id"].dataType.simpleString(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    id_type, parts = docs.schema["id"].dataType.simpleString(), ranges_for(docs)
     listed = f"ids array<{id_type}>, sizes array<int>, digests array<binary>"
     dealt = f"part int, block bigint, keys binary, owners binary, counts binary, {listed}"
     found = f"id {id_type}, n int, digest binary, keys array<bigint>, rare array<bigint>, weight double"
@@ -222,7 +222,7 @@ def block_pairs(members: DataFrame, known: DataFrame) -> DataFrame:
     is_open = F.col("centre").isNull()
     own = F.when(is_open, place(open_blocks)).otherwise(open_blocks + place(known_blocks))
     met = F.when(is_open, open_blocks + known_blocks).otherwise(open_blocks)
-    joined = members.join(known, ["cluster", "id"], "left").join(F.broadcast(counts), "cluster", "left")
+    joined = members.join(known, ["cluster", "id"], "left").join(counts, "cluster", "left")
     dealt = joined.select("cluster", "id", "n", "keys", own.alias("own"), F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))).alias("other"))
     side = F.signum(F.col("other") - F.col("own")).cast("int")
     return dealt.select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), side.alias("side"), "id", "n", "keys")

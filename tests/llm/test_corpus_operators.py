@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from askwell.llm import decontaminate, language_model, mixture, shards, similarity_join
+from askwell.llm import decontaminate, language_model, mixture, packing, shards, similarity_join
 
 
 def edited(text: str, seed: int, share: float) -> str:
@@ -25,6 +25,7 @@ def shingle_set(text: str | None) -> frozenset:
 @pytest.mark.parametrize("large", [256, 8])  # 8: the way of large clusters
 def test_similar_classes_equal_brute_force(spark, prose, monkeypatch, large):
     monkeypatch.setattr(similarity_join, "LARGE", large)
+    monkeypatch.setattr(packing, "TEXT_BYTES_PER_RANGE", 5_000)  # several ranges, as in a large corpus
     texts = [prose(i, 100) for i in range(20)] + ["", None, "two words", "Two Words", "other"]
     texts += [edited(prose(k, 150), i, 0.03 * draw) for k in (100, 101) for i, draw in enumerate([0, 0.2, 0.5, 1, 1, 1.5] * 6)]
     sets = [shingle_set(t) for t in texts]
@@ -40,6 +41,14 @@ def test_similar_classes_equal_brute_force(spark, prose, monkeypatch, large):
     assert len(set(root)) < len(root) - 20
 
 
+def test_hash_ranges_do_not_grow_with_the_corpus(spark, prose):
+    docs = spark.createDataFrame([(prose(i, 100),) for i in range(40)] + [(None,)], "text string")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    assert packing.ranges_for(docs) == 1 == packing.ranges_for(docs.limit(0))
+    copies = docs.crossJoin(spark.range(3 * packing.TEXT_BYTES_PER_RANGE // size + 1))
+    assert packing.ranges_for(copies) == 4
+
+
 def test_large_clusters_meet_in_bounded_groups(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "LARGE", 20)
     members = spark.createDataFrame([(1, i, 9, [i], 300) for i in range(300)], "cluster int, id int, n int, keys array<bigint>, held bigint")
@@ -54,20 +63,29 @@ def test_large_clusters_meet_in_bounded_groups(spark, monkeypatch):
     assert met == Counter((a, b) for b in range(100, 300) for a in range(b))
 
 
-def test_language_model(spark, prose):
+def test_language_model(spark, prose, monkeypatch):
+    monkeypatch.setattr(packing, "TEXT_BYTES_PER_RANGE", 5_000)
+    learned, learn = [], language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda *args: learned.append(learn(*args)) or learned[0])
     texts = {i: prose(i, 50 + i) for i in range(80)} | {80: None, 81: "Unseen WORDS w1"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
     rows = language_model.score(docs, F.col("doc_id") % 4 != 0).collect()
     words = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
     counts = Counter(w for i, t in words.items() if i % 4 for w in t)
     n, v = sum(counts.values()), len(counts)
+    pairs = Counter(p for i, t in words.items() if i % 4 for p in zip([None, *t], t))
+
+    def probability(before: str | None, word: str | None) -> float:
+        pair, single, equal = learned[0][int(math.log2(counts[before] + 1))]
+        return pair * pairs[before, word] / max(counts[before], 1) + single * counts[word] / n + equal / (v + 1)
+
     for r in rows:
         own = words[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
-        assert r.score < 0
+        assert r.score == pytest.approx(sum(math.log10(probability(*p)) for p in zip([None, *own], own)))
     # Weights add up to one, and pairs help most where their first word is frequent.
-    weights = language_model.learn_weights([(3, -4, -20, 90), (3, None, -20, 10), (0, None, -20, 50)], 1e-6)
+    weights = learn([(3, -4, -20, 90), (3, None, -20, 10), (0, None, -20, 50)], 1e-6)
     assert weights.sum(axis=1) == pytest.approx(1) and weights[3][0] > 0.5 > weights[0][0]
 
 
