@@ -1,7 +1,7 @@
 """Answers and distinct answerers per day, from an answer stream.
 
-Per answer id, Spark's state store keeps the current version's order key,
-day of creation and owner.  A later version moves the answer's contribution
+Per answer id, a log keeps the current version's order key, day of creation
+and owner.  A later version moves the answer's contribution
 (-1 from the old day and owner, +1 to the new); repeats and older versions
 change nothing; a late row, however late, lands in its own day.  The sink
 keeps a count per (day, owner) table, committed as one version per batch
@@ -11,67 +11,33 @@ answerers the number of non-null owners with a positive count.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from askwell.operators.tags import utc_date
-from askwell.sources.versioned import KeyedTable
-from askwell.streaming.counts import add_changes
+from askwell.sources.versioned import KeyedTable, VersionedTable
+from askwell.streaming.counts import count_current
 from askwell.streaming.feeds import read_feed, run_available
 
-DELTA_SCHEMA = "day int, owner string, delta long"
-STATE_SCHEMA = "event long, arrived long, created long, owner string, day int"
 COUNTS_SCHEMA = "day int, owner string, n bigint"
 
 
-def _order_key(event, arrived, owner, created):
-    # Latest edit (or creation), then latest arrival, as the batch reduction;
-    # equal keys fall back to the greater owner and creation time.
-    return (event, arrived, owner is not None, owner or "", created)
-
-
-def _moves(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = None
-    for r in rows.itertuples(index=False):
-        owner = r.owner if isinstance(r.owner, str) else None
-        cand = (_order_key(int(r.event), int(r.arrived), owner, int(r.created)), owner, int(r.day))
-        if best is None or cand[0] > best[0]:
-            best = cand
-    days, owners, deltas = [], [], []
-    if state.exists:
-        event, arrived, created, owner, day = state.get
-        if best[0] <= _order_key(event, arrived, owner, created):
-            return
-        days.append(day)
-        owners.append(owner)
-        deltas.append(-1)
-    (event, arrived, _, _, created), owner, day = best
-    state.update((event, arrived, created, owner, day))
-    days.append(day)
-    owners.append(owner)
-    deltas.append(1)
-    yield pd.DataFrame({"day": days, "owner": owners, "delta": deltas})
-
+def answer_versions(answers: DataFrame) -> DataFrame:
+    """``id, version``: what decides which row of an answer is current, and its day and owner.
 
-def answer_moves(answers: DataFrame) -> DataFrame:
-    """Streaming (day, owner, delta) rows: what each answer version changes."""
-    prepared = answers.select(
+    Latest edit (or creation), then latest arrival, as the batch reduction;
+    equal keys fall back to the greater owner and creation time.
+    """
+    return answers.select(
         "id",
-        F.unix_micros(F.coalesce("last_edit_date", "creation_date")).alias("event"),
-        F.unix_micros("ingested_at").alias("arrived"),
-        F.unix_micros("creation_date").alias("created"),
-        F.col("owner_user_id").cast("string").alias("owner"),
-        F.unix_date(utc_date(F.col("creation_date"))).alias("day"),
-    )
-    return prepared.groupBy("id").applyInPandasWithState(
-        _moves, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.struct(
+            F.unix_micros(F.coalesce("last_edit_date", "creation_date")).alias("event"),
+            F.unix_micros("ingested_at").alias("arrived"),
+            # A missing owner sorts before all others.
+            F.col("owner_user_id").cast("string").alias("owner"),
+            F.unix_micros("creation_date").alias("created"),
+            F.unix_date(utc_date(F.col("creation_date"))).alias("day"),
+        ).alias("version"),
     )
 
 
@@ -98,13 +64,11 @@ def stream_daily_answer_counts(
     """Run the activity stream over what the feed holds now; return the daily table."""
     counts = KeyedTable(spark, f"{store_root.rstrip('/')}/day_owner", ["day", "owner"], COUNTS_SCHEMA)
 
+    log = VersionedTable(spark, f"{store_root.rstrip('/')}/versions")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        add_changes(counts, batch, "n", batch_id)
+        count_current(counts, log, batch, lambda v: F.array(F.struct(v["day"].alias("day"), v["owner"].alias("owner"))), "n", batch_id)
 
-    moves = answer_moves(read_feed(spark, feed_path, "answers", files_per_batch))
-    run_available(moves.writeStream.foreachBatch(sink), checkpoint)
+    versions = answer_versions(read_feed(spark, feed_path, "answers", files_per_batch))
+    run_available(versions.writeStream.foreachBatch(sink), checkpoint)
     return daily_counts(counts.read())
-
-
-# State functions travel by value, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
