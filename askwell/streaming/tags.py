@@ -1,9 +1,9 @@
 """Live tag counts from a question stream, correcting edited questions.
 
-Per question id, Spark's state store keeps the current version's activity
-time, title and tag list.  When a later version arrives, the job emits the
-change as (tag, -1) for tags the question lost and (tag, +1) for tags it
-gained; a repeated delivery or an older version emits nothing.  The sink
+Per question id, a log keeps the current version's activity time, title and
+tag list.  When a later version arrives, the question leaves the counts of its
+old tags and enters those of its new ones; a repeated delivery or an older
+version changes nothing.  The sink
 adds each batch's changes to the count table, committed as one version per
 batch, so a replayed batch after a restart is not counted twice.  A version
 rewrites only the parts of the table that hold a changed tag.
@@ -11,65 +11,31 @@ rewrites only the parts of the table that hold a changed tag.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from askwell.functions.tags import tag_list
-from askwell.sources.versioned import KeyedTable
-from askwell.streaming.counts import add_changes
+from askwell.sources.versioned import KeyedTable, VersionedTable
+from askwell.streaming.counts import count_current
 from askwell.streaming.feeds import read_feed, run_available
 
-DELTA_SCHEMA = "tag string, delta long"
-STATE_SCHEMA = "activity long, title string, tags string"
 COUNTS_SCHEMA = "tag string, question_count bigint"
 
 
-def _order_key(activity, title, tags):
-    # Later activity wins; equal activity falls back to the greater title,
-    # then the greater tag string, as the batch reduction does.
-    return (activity, title is not None, title or "", tags is not None, tags or "")
-
-
-def _tag_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = None
-    for r in rows.itertuples(index=False):
-        tags = "|".join(r.tag_list) if r.tag_list is not None else ""
-        title = r.title if isinstance(r.title, str) else None
-        cand = (_order_key(int(r.activity), title, tags), title, tags)
-        if best is None or cand[0] > best[0]:
-            best = cand
-    old_tags: list[str] = []
-    if state.exists:
-        activity, title, tags = state.get
-        old = _order_key(activity, title, tags)
-        if best[0] <= old:
-            return
-        old_tags = [t for t in tags.split("|") if t]
-    new_tags = [t for t in best[2].split("|") if t]
-    state.update((best[0][0], best[1], best[2]))
-    lost = [t for t in old_tags if t not in set(new_tags)]
-    gained = [t for t in new_tags if t not in set(old_tags)]
-    if lost or gained:
-        yield pd.DataFrame({"tag": lost + gained, "delta": [-1] * len(lost) + [1] * len(gained)})
-
+def question_versions(questions: DataFrame) -> DataFrame:
+    """``id, version``: what decides which row of a question is current, and its tags.
 
-def tag_changes(questions: DataFrame) -> DataFrame:
-    """Streaming (tag, delta) rows: what each question version changes."""
-    prepared = questions.select(
+    Later activity wins; equal activity falls back to the greater title, then
+    the greater tag string, as the batch reduction does.
+    """
+    tags = F.coalesce(tag_list(F.col("tags")), F.array().cast("array<string>"))
+    return questions.select(
         "id",
-        F.unix_micros("last_activity_date").alias("activity"),
-        "title",
-        tag_list(F.col("tags")).alias("tag_list"),
-    )
-    return prepared.groupBy("id").applyInPandasWithState(
-        _tag_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.struct(
+            F.unix_micros("last_activity_date").alias("activity"),
+            "title",
+            F.array_join(tags, "|").alias("tags"),
+        ).alias("version"),
     )
 
 
@@ -87,13 +53,11 @@ def stream_tag_counts(
     """Run the tag-count stream over what the feed holds now; return the counts."""
     counts = counts_table(spark, store_root)
 
+    log = VersionedTable(spark, f"{store_root.rstrip('/')}/versions")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        add_changes(counts, batch, "question_count", batch_id)
+        count_current(counts, log, batch, lambda v: F.transform(tag_list(v["tags"]), lambda t: F.struct(t.alias("tag"))), "question_count", batch_id)
 
-    changes = tag_changes(read_feed(spark, feed_path, "questions", files_per_batch))
-    run_available(changes.writeStream.foreachBatch(sink), checkpoint)
+    versions = question_versions(read_feed(spark, feed_path, "questions", files_per_batch))
+    run_available(versions.writeStream.foreachBatch(sink), checkpoint)
     return counts.read()
-
-
-# State functions travel by value, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
