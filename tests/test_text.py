@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from askwell.functions import markup, text
 from askwell.operators import index as idx
 from askwell.operators.embedding import word_table
-from askwell.operators.text import answer_sentiment
+from askwell.operators.text import answer_sentiment, vocabulary_counts
 from askwell.plans.inputs import Inputs
 
 LEAD_TEXT_CASES = [
@@ -137,3 +137,9 @@ def test_token_steps_compose_to_tokens(spark):
     # Contractions split off before stop words apply: "don't" leaves "do" and "nt".
     assert out[0].one[:2] == ["do", "nt"]
     assert out[3].one == [] and out[2].one == []
+
+
+def test_vocabulary_is_counted_without_the_documents(spark):
+    docs = spark.createDataFrame([(["b", "a", "b"],), (["b"],), ([],), (None,)], "doc_tokens array<string>")
+    counted = vocabulary_counts(docs, min_count=3)
+    assert sorted(map(tuple, counted.collect())) == [("a", 1, 1, False), ("b", 3, 2, True)]
