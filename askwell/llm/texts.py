@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Callable, Iterator
 from types import ModuleType
 
 import pyarrow as pa
 import xxhash
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from askwell.sources.files import file_system as file_system
+
 # Texts turned into Python objects at a time; an Arrow batch may hold more.
 ROWS_AT_ONCE = 256
 
@@ -57,11 +57,6 @@ def kept_by_worker(name: str, make: Callable[[], object]) -> object:
     return kept[name]
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
-
-
 def text_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[tuple[list, list[bytes]]]:
     """Ids and UTF-8 texts of (id, text) batches, a bounded number of rows at a time."""
     for batch in batches:

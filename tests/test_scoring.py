@@ -50,3 +50,17 @@ def test_visiting_all_lists_finds_the_best_of_all(spark):
     exact = knn.block_top_k(queries, items.drop("list_id"), spec, ["id"]).select("query_id", "rank", "id").collect()
     every, one = (knn.listed_top_k(queries, items, leaders, n, spec, ["id"]).select("query_id", "rank", "id").collect() for n in (5, 1))
     assert sorted(every) == sorted(exact) and len(one) == 200 and sorted(one) != sorted(exact)
+
+
+def test_items_are_read_where_they_lie(spark, monkeypatch):
+    vector = F.array(F.sin("id"), F.cos("id"), F.sin(F.col("id") * 7))
+    items = spark.range(0, 400, 1, 4).select("id", vector.alias("features"))
+    queries = spark.range(1000, 1050).select(F.col("id").alias("query_id"), vector.alias("qvec"))
+    found = []
+    for least in (100, 10**9):  # the items are shared by several tasks, or read by each
+        monkeypatch.setattr(knn, "LEAST_ITEM_ROWS", least)
+        top = knn.block_top_k(queries, items, knn.KnnSpec(k=4, query_block_rows=20, item_block_rows=90), ["id"])
+        plan = top._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "collect_list" not in plan
+        found.append(sorted(top.select("query_id", "rank", "id", "score").collect()))
+    assert found[0] == found[1] and len(found[0]) == 200
