@@ -15,6 +15,8 @@ is frequent tells a small filter, whose rare mistakes only add candidates.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +35,7 @@ from askwell.session import work_dir
 
 TOKENS_PER_BLOCK = 2_000_000
 PHRASES_PER_TRIE = 500_000
+FEW_CHILDREN = 4  # nodes of a trie with more are placed one by one
 FILTER_BITS = 1 << 26
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"  # stands for the end of a piece; no UTF-8 text holds this byte
@@ -57,10 +60,12 @@ def pieces(raw: bytes) -> list[bytes]:
 
 @dataclass
 class Trie:
-    """A double-array trie over rows of equal length: a step from state s by symbol c leads to base[s] + c.
+    """A double-array trie over rows of equal length: a step from state s by digit c leads to base[s] + c.
 
     The step is valid if ``check`` names s there.  State 0 is the root, and no
-    step leads to it.  ``row`` is 1 + the row that an accepting state stands for.
+    step leads to it.  A word is two digits, so a state has few possible steps
+    however many words there are.  ``row`` is 1 + the row that an accepting
+    state stands for.
     """
 
     symbols: np.ndarray
@@ -68,56 +73,89 @@ class Trie:
     check: np.ndarray
     row: np.ndarray
 
+    @staticmethod
+    def radix(words: int) -> int:
+        return math.isqrt(words) + 1
+
     @classmethod
     def of(cls, rows: np.ndarray) -> Trie:
         symbols, coded = np.unique(rows, return_inverse=True)
-        coded = coded.reshape(rows.shape) + 1  # symbol 0: a word that the trie lacks
-        n = 2 * len(symbols) + 2
-        trie = cls(symbols, np.zeros(n, np.int64), np.full(n, -1, np.int64), np.empty(0, np.int64))
+        radix = cls.radix(len(symbols))
+        digits = np.stack(np.divmod(coded.reshape(rows.shape), radix), axis=-1).reshape(len(rows), -1) + 1  # digit 0: a word that the trie lacks
+        trie = cls(symbols, np.zeros(0, np.int64), np.zeros(0, np.int64), np.empty(0, np.int64))
+        trie._grow(2 * radix + 2)
         trie.check[0] = -2
         state = np.zeros(len(rows), np.int64)
-        for depth in range(rows.shape[1]):
-            steps, place = np.unique(np.stack([state, coded[:, depth]]), axis=1, return_inverse=True)
-            parents, first = np.unique(steps[0], return_index=True)
-            free_from, targets = 1, np.empty(steps.shape[1], np.int64)
-            ends = np.append(first[1:], steps.shape[1])
-            for k in np.argsort(first - ends, kind="stable"):  # nodes with many children first
-                children = steps[1, first[k] : ends[k]]
-                free_from = trie._place(parents[k], children, free_from)
-                targets[first[k] : ends[k]] = trie.base[parents[k]] + children
-            state = targets[place.reshape(-1)]
+        for digit in digits.T:
+            steps, place = np.unique(state * (radix + 1) + digit, return_inverse=True)
+            came_from, children = np.divmod(steps, radix + 1)
+            parents, first, sizes = np.unique(came_from, return_index=True, return_counts=True)
+            trie._place(parents, first, sizes, children)
+            state = (trie.base[came_from] + children)[place]
+        trie._grow(len(trie.check) + radix + 1)  # no step leads past the end
         trie.row = np.zeros(len(trie.check), np.int64)
         trie.row[state] = np.arange(1, len(rows) + 1)
         return trie
 
-    def _place(self, parent: int, children: np.ndarray, start: int) -> int:
-        """Give a node the first base at which all its children fall on free cells."""
-        while start < len(self.check) and self.check[start] != -1:
-            start += 1
+    def _grow(self, cells: int) -> None:
+        more = cells - len(self.check)
+        if more > 0:
+            self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
+            self.check = np.concatenate([self.check, np.full(more, -1, np.int64)])
+
+    def _place(self, parents: np.ndarray, first: np.ndarray, sizes: np.ndarray, children: np.ndarray) -> None:
+        """Give each node a base at which all its children fall on free cells."""
+        start = 1
+        for k in np.flatnonzero(sizes > FEW_CHILDREN)[np.argsort(-sizes[sizes > FEW_CHILDREN], kind="stable")]:
+            start = self._fit(parents[k], children[first[k] : first[k] + sizes[k]], start)
+        # Nodes with few children fill the gaps, all of one size at once.
+        random = np.random.default_rng(0)
+        for size in range(FEW_CHILDREN, 0, -1):
+            nodes = np.flatnonzero(sizes == size)
+            while len(nodes):
+                steps, lowest = children[first[nodes][:, None] + np.arange(size)], children.max()
+                free = np.flatnonzero(self.check[lowest:] == -1) + lowest
+                if len(free) < 2 * size * len(nodes):
+                    self._grow(len(self.check) + 2 * size * len(nodes) + lowest)
+                    continue
+                cells = random.choice(free, len(nodes), replace=False)[:, None] - steps[:, :1] + steps
+                self._grow(cells.max() + 1)
+                fits = (self.check[cells] == -1).all(axis=1)
+                nodes, cells, left = nodes[fits], cells[fits], nodes[~fits]
+                # Of nodes that want the same cell, at most one gets it.
+                self.check[cells] = parents[nodes][:, None]
+                won = (self.check[cells] == parents[nodes][:, None]).all(axis=1)
+                self.check[cells[~won]] = -1
+                self.check[cells[won]] = parents[nodes[won]][:, None]
+                self.base[parents[nodes[won]]] = cells[won, 0] - children[first[nodes[won]]]
+                nodes = np.concatenate([left, nodes[~won]])
+
+    def _fit(self, parent: int, children: np.ndarray, start: int) -> int:
+        """Place one node at the first base from ``start`` on that fits; returns where to look for the next one."""
         at = max(start - int(children[0]), 0)
-        while True:
-            if at + 256 + children[-1] >= len(self.check):
-                more = len(self.check) + 512
-                self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-                self.check = np.concatenate([self.check, np.full(more, -1, np.int64)])
+        for tried in itertools.count():
+            if at + 256 + children[-1] > len(self.check):
+                self._grow(2 * (at + 256 + int(children[-1])))
             fits = np.flatnonzero((self.check[np.arange(at, at + 256)[:, None] + children] == -1).all(axis=1))
             if len(fits):
                 self.base[parent] = at + fits[0]
                 self.check[self.base[parent] + children] = parent
-                return start
+                return start if tried < 2 else at
             at += 256
 
     def walk(self, words: np.ndarray, tokens: np.ndarray, length: int) -> np.ndarray:
         """Per position: 1 + the row of the trie that starts there, or 0.  ``words`` says what the tokens stand for."""
-        at = np.searchsorted(self.symbols, words)
-        symbol = np.where(self.symbols[np.minimum(at, len(self.symbols) - 1)] == words, at + 1, 0)
-        found, position = symbol[tokens], np.arange(max(0, len(tokens) - length + 1))
+        at = np.minimum(np.searchsorted(self.symbols, words), len(self.symbols) - 1)
+        known = self.symbols[at] == words
+        digits = [np.where(known, d + 1, 0)[tokens] for d in np.divmod(at, self.radix(len(self.symbols)))]
+        position = np.arange(max(0, len(tokens) - length + 1))
         state = np.zeros(len(position), np.int64)
         for depth in range(length):
-            step = found[position + depth]
-            target = np.minimum(self.base[state] + step, len(self.check) - 1)
-            valid = (step > 0) & (self.check[target] == state)
-            state, position = target[valid], position[valid]
+            for digit in digits:
+                step = digit[position + depth]
+                target = self.base[state] + step
+                valid = (step > 0) & (self.check[target] == state)
+                state, position = target[valid], position[valid]
         rows = np.zeros(len(tokens), np.int64)
         rows[position] = self.row[state]
         return rows

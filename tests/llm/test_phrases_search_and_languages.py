@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -74,6 +75,17 @@ def test_trie_finds_exactly_its_rows():
     assert trie.walk(words, tokens, 3).tolist() == expected and sum(map(bool, expected)) >= len(rows)
 
 
+def test_trie_of_many_phrases_is_built_quickly():
+    draw = np.random.default_rng(1)
+    # A few words are in most phrases, as in real text, so some nodes have thousands of children.
+    rows = np.unique((20_000 ** draw.random((210_000, 2))).astype(np.int64), axis=0)
+    begun = time.process_time()
+    trie = phrases.Trie.of(rows)
+    assert time.process_time() - begun < 15  # placing large nodes word by word took minutes
+    found = trie.walk(np.arange(20_000), rows.reshape(-1), 2)
+    assert len(rows) > 70_000 and found[::2].tolist() == list(range(1, len(rows) + 1))
+
+
 def plain_search(docs: list, queries: list, k: int) -> list:
     terms = lambda text: Counter(re.findall("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", (text or "").translate(LOWER)))
     held = [(i, c, sum(c.values())) for i, c in ((i, terms(t)) for i, t in docs) if c]
