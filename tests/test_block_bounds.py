@@ -66,3 +66,13 @@ def test_far_blocks_do_not_meet(spark, clustered, monkeypatch):
     spec = knn.KnnSpec(k=3, keep_null=False, item_block_rows=40, query_block_rows=20)
     knn.block_top_k(queries.where("query_id < 100"), items, spec, ["id"], bonus_col="bonus").collect()
     assert 0 < sum(seen.value for seen in met[-2:]) < pairs[0] / 4
+
+
+def test_rows_stay_when_their_leader_changes_between_reads(spark):
+    def around(batches):
+        # Made-up leaders that differ at every read, as with ties that rounding decides.
+        for rows in batches:
+            yield rows.assign(leader=[random.SystemRandom().getrandbits(40) for _ in range(len(rows))])
+
+    rows = spark.range(200).mapInPandas(around, "id bigint, leader bigint")
+    assert knn._leader_blocks(rows, ["id"], 5).where("block is not null").count() == 200
