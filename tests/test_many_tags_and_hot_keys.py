@@ -73,6 +73,18 @@ def test_both_sides_of_the_index_join_are_shuffled(spark, sf_small):
             assert re.search(rf"Exchange hashpartitioning\([^)]*{key}#\d+L?, xxhash64\({key}#", plan)
 
 
+def test_answer_texts_are_not_sent_to_their_questions(spark, sf_small):
+    inp = Inputs(spark, sf_small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = index.index_pairs(inp.current_questions, inp.current_answers, [], [], inp.word_embeddings, inp.vector_dim)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sent = re.findall(r"Exchange hashpartitioning\(parent_id#[^\n]*\n([^\n]*)", plan)
+    assert sent and not any("body#" in columns for columns in sent)
+
+
 def test_few_item_blocks_are_searched_by_many_tasks(spark):
     vector = F.array(F.sin("id"), F.cos("id"))
     items = spark.range(40).select("id", vector.alias("features"))
